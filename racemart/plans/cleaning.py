@@ -105,20 +105,28 @@ def _distinct_keeping_first(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def clean_pit_stops(df: DataFrame) -> DataFrame:
-    """Trim and null text, ``pit_duration_s`` by the lenient rule, drop exact repeated rows."""
+def pit_stop_rows(df: DataFrame) -> DataFrame:
+    """Row-level part of the pit-stop cleaner (no dedup), usable on streams."""
     out = _typed(_prepare(df), {"raceid": "bigint", "driverid": "bigint", "stop": "bigint", "lap": "bigint",
                                 "milliseconds": "bigint"})
-    out = out.withColumn("pit_duration_s", lenient_seconds(F.col("duration")))
-    return out.drop(ORDINAL).distinct()
+    return out.withColumn("pit_duration_s", lenient_seconds(F.col("duration"))).drop(ORDINAL)
 
 
-def clean_lap_times(df: DataFrame) -> DataFrame:
-    """Null missing tokens (no trim), ``lap_time_s`` by the lenient rule, drop exact repeated rows."""
+def clean_pit_stops(df: DataFrame) -> DataFrame:
+    """Trim and null text, ``pit_duration_s`` by the lenient rule, drop exact repeated rows."""
+    return pit_stop_rows(df).distinct()
+
+
+def lap_time_rows(df: DataFrame) -> DataFrame:
+    """Row-level part of the lap-time cleaner (no dedup), usable on streams."""
     out = _typed(_prepare(df, trim=False), {"raceid": "bigint", "driverid": "bigint", "lap": "bigint",
                                             "position": "bigint", "milliseconds": "bigint"})
-    out = out.withColumn("lap_time_s", lenient_seconds(F.col("time")))
-    return out.drop(ORDINAL).distinct()
+    return out.withColumn("lap_time_s", lenient_seconds(F.col("time"))).drop(ORDINAL)
+
+
+def clean_lap_times(df: DataFrame) -> DataFrame:
+    """Null missing tokens (no trim), ``lap_time_s`` by the lenient rule, drop exact repeated rows."""
+    return lap_time_rows(df).distinct()
 
 
 def clean_qualifying(df: DataFrame) -> DataFrame:
