@@ -378,3 +378,91 @@ def eda_summary_text(spark: SparkSession, source_dir: str) -> DataFrame:
     out = f"{wh.path}/_reports/summary_text"
     lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(out)
     return lines
+
+
+# ---------------------------------------------------------------- podium model
+
+
+def podium_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the podium classifier on seasons up to 2021, save it, and score 2022-2024 entries."""
+    from racemart.plans import model as M
+
+    wh = ensure_warehouse(spark, source_dir)
+    e = entries(spark, source_dir)
+    fitted = M.fit_podium_model(e, model_path=f"{wh.path}/_models/podium")
+    scored = _derived(wh, "podium_scores", lambda: M.score_podium_model(fitted, e))
+    return scored.select("result_id", "race_key", "year", "podium_probability")
+
+
+def podium_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ROC-AUC, F-score and mean per-race Spearman of the classifier beside the grid baseline."""
+    from racemart.plans import model as M
+
+    wh = ensure_warehouse(spark, source_dir)
+    e = entries(spark, source_dir)
+    scored = _derived(wh, "podium_scores", lambda: M.score_podium_model(M.fit_podium_model(
+        e, model_path=f"{wh.path}/_models/podium"), e))
+    return M.evaluate_podium_model(scored)
+
+
+# ---------------------------------------------------------------- end-to-end report run
+
+
+def report_tables(e: DataFrame, by_race: DataFrame) -> dict[str, DataFrame]:
+    """Every report over one shared ``entries`` table and one per-race rank table."""
+    pits = R.pit_entries(e)
+    return {
+        "overview": R.overview(e),
+        "key_column_nulls": R.key_column_nulls(e),
+        "podium_by_grid_band": R.podium_by_grid_band(e),
+        "podium_by_constructor": R.podium_by_constructor(e),
+        "points_histogram": R.points_histogram(e),
+        "podium_by_nationality": R.podium_by_nationality(e),
+        "constructor_wins_by_decade": R.constructor_wins_by_decade(e),
+        "top_driver_by_decade": R.top_driver_by_decade(e),
+        "constructor_points_by_year": R.constructor_points_by_year(e),
+        "top_drivers_by_wins": R.top_drivers_by_wins(e),
+        "grid_finish_sample": R.grid_finish_sample(e),
+        "held_position_by_band": R.held_position_by_band(e),
+        "grid_finish_corr_by_era": R.grid_finish_corr_by_era(e),
+        "era_sample": R.era_sample(e),
+        "podium_by_grid_slot": R.podium_by_grid_slot(e),
+        "stops_density_by_era": R.stops_density_by_era(pits),
+        "finish_by_stop_count": R.finish_by_stop_count(pits),
+        "median_stop_by_year": R.median_stop_by_year(pits),
+        "podium_by_stop_count": R.podium_by_stop_count(pits),
+        "numeric_correlations": R.numeric_correlations(e),
+        "spearman_by_race": by_race,
+        "spearman_summary": R.spearman_summary(by_race),
+        "spearman_histogram": R.spearman_histogram(by_race),
+        "spearman_by_season": R.spearman_by_season(by_race),
+        "predictable_races": R.predictable_races(by_race),
+    }
+
+
+def eda_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compute the shared entries once, write every report as its own table and the summary text.
+
+    Outputs go to ``<build>/_reports/<name>`` and are replaced on a rerun; returns each report's
+    row count read back from what was written.
+    """
+    from racemart.plans.warehouse import _parallel
+
+    wh = ensure_warehouse(spark, source_dir)
+    out = f"{wh.path}/_reports"
+    e_path = f"{out}/_entries"
+    write_table(V.enriched_results(wh.tables()), e_path, wh.fmt)
+    e = spark.read.format(wh.fmt).load(e_path)
+    write_table(R.spearman_by_race(V.ranking_dataset(wh.tables())), f"{out}/spearman_by_race", wh.fmt)
+    by_race = spark.read.format(wh.fmt).load(f"{out}/spearman_by_race")
+    tables = report_tables(e, by_race)
+    _parallel({name: (lambda n=name: write_table(tables[n], f"{out}/{n}", wh.fmt))
+               for name in tables if name != "spearman_by_race"})
+    lines = R.summary_lines(R.overview(e), R.key_column_nulls(e), R.spearman_summary(by_race))
+    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(f"{out}/summary_text")
+    counts = None
+    for name in tables:
+        part = spark.read.format(wh.fmt).load(f"{out}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("report"), "rows")
+        counts = part if counts is None else counts.unionByName(part)
+    return counts

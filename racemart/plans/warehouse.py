@@ -410,9 +410,14 @@ def build_warehouse(
     build folder, which becomes visible only when the marker is flipped at the end. A rerun
     therefore never appends twice and a stopped run leaves the previous build published.
     """
+    cleaned = cleaned_tables(spark, source_dir, source_format)
+    return build_from_cleaned(spark, cleaned, root, fmt)
+
+
+def build_from_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], root: str, fmt: str = "parquet") -> Warehouse:
+    """The build and publish steps of ``build_warehouse`` for already cleaned tables."""
     build = "build-" + uuid.uuid4().hex[:12]
     wh = Warehouse(spark, root, build, fmt)
-    cleaned = cleaned_tables(spark, source_dir, source_format)
     with ThreadPoolExecutor(max_workers=1) as side:
         # the cleaned CSV outputs are not read by the loads, so they are written alongside them
         clean_done = side.submit(write_clean_outputs, cleaned, f"{root}/clean")
@@ -427,5 +432,45 @@ def build_warehouse(
     return wh
 
 
+def append_batch(wh: Warehouse, cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Append a later batch of races and their entries to a published warehouse.
+
+    New rows go through the same candidates and rules as a full load. Ids already loaded
+    break uniqueness (so a repeated or restarted append adds nothing), pit stops already
+    present for the same race, driver and stop are skipped, and surrogate keys continue from
+    each table's stored maximum in the order of the new natural ids. Returns the appended rows.
+    """
+    spark = wh.spark
+    token = uuid.uuid4().hex[:12]
+    dims = wh.tables()
+    added: dict[str, DataFrame] = {}
+
+    def append(spec: TableSpec, candidates: DataFrame, existing: DataFrame | None) -> DataFrame:
+        staged = f"{wh.path}/_staging_append/{token}/{spec.name}"
+        write_table(checked_candidates(spec, candidates, existing), staged, wh.fmt)
+        checked = spark.read.format(wh.fmt).load(staged)
+        start = wh.table(spec.name).agg(F.coalesce(F.max(spec.key), F.lit(0))).first()[0]
+        new_rows = keyed(spec, loaded_rows(checked), KEY_ORDER[spec.name], start)
+        out = f"{wh.path}/_appended/{token}/{spec.name}"
+        write_table(new_rows, out, wh.fmt)
+        new_rows = spark.read.format(wh.fmt).load(out)
+        new_rows.write.mode("append").format(wh.fmt).save(wh.table_path(spec.name))
+        write_table(rejected_rows(checked, spec.name), f"{wh.path}/_rejects_append/{token}/{spec.name}", wh.fmt)
+        return new_rows
+
+    races = race_candidates(cleaned["races"], dims["dim_date"], dims["dim_circuit"])
+    added["dim_race"] = append(DIM_RACE, races, dims["dim_race"].select("race_id"))
+    dims["dim_race"] = wh.table("dim_race")
+    added["fact_race_results"] = append(FACT_RACE_RESULTS, result_candidates(cleaned["results"], dims),
+                                        dims["fact_race_results"].select("result_id"))
+    added["fact_qualifying"] = append(FACT_QUALIFYING, qualifying_candidates(cleaned["qualifying"], dims),
+                                      dims["fact_qualifying"].select("qualify_id"))
+    stop_key = ["race_key", "driver_key", "stop_number"]
+    stops = pit_stop_candidates(cleaned["pit_stops"], dims).join(
+        dims["fact_pit_stops"].select(*stop_key), stop_key, "left_anti")
+    added["fact_pit_stops"] = append(FACT_PIT_STOPS, stops, None)
+    return added
+
+
 def table_spec(name: str) -> TableSpec:
     return SPECS[name]
