@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType
 from racemart.functions.dates import day_first_text, iso_date, time_of_day
 from racemart.functions.durations import lenient_seconds
 from racemart.functions.numbers import to_double, to_whole
-from racemart.functions.text import MISSING_TOKENS, full_name, year_round
+from racemart.functions.text import MISSING_TOKENS, UNICODE_WHITESPACE, full_name, year_round
 from racemart.operators.cleaning import clean_text, dedup_keep_first, normalize_columns
 from racemart.sources.raw import ORDINAL
 
@@ -174,3 +174,19 @@ def cleaner_for(name: str) -> Callable[[DataFrame], DataFrame]:
 
 def clean_table(name: str, df: DataFrame) -> DataFrame:
     return cleaner_for(name)(df)
+
+
+def _sql_text(expr: str) -> str:
+    """SQL (DuckDB dialect) for the trim-then-null rule of one text column."""
+    ws = UNICODE_WHITESPACE.replace("'", "''")
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    trimmed = f"trim({expr}, '{ws}')"
+    return f"CASE WHEN {trimmed} IN ({tokens}) THEN NULL ELSE {trimmed} END"
+
+
+# The cleaned status codes restated in SQL over the raw table.
+CLEAN_STATUS_SQL = (
+    f'SELECT "statusId" AS statusid, {_sql_text("status")} AS status FROM status_codes'
+)
+# The cleaned season list restated in SQL over the raw table.
+CLEAN_SEASONS_SQL = f'SELECT "year" AS year, {_sql_text("url")} AS url FROM seasons'
