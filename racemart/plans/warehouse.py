@@ -317,7 +317,7 @@ def load_table(
     return wh.table(spec.name)
 
 
-def staged_checks(wh: Warehouse, name: str) -> DataFrame:
+def staged_candidates(wh: Warehouse, name: str) -> DataFrame:
     return wh.spark.read.format(wh.fmt).load(f"{wh.path}/_staging/{name}")
 
 
@@ -345,7 +345,7 @@ def load_dimensions(wh: Warehouse, cleaned: dict[str, DataFrame]) -> dict[str, D
 
     def load_dates() -> DataFrame:
         write_table(checked_candidates(DIM_DATE, dim_date_rows(spark)), f"{wh.path}/_staging/dim_date", wh.fmt)
-        write_table(cast_to_spec(DIM_DATE, loaded_rows(staged_checks(wh, "dim_date"))), wh.table_path("dim_date"), wh.fmt)
+        write_table(cast_to_spec(DIM_DATE, loaded_rows(staged_candidates(wh, "dim_date"))), wh.table_path("dim_date"), wh.fmt)
         return wh.table("dim_date")
 
     dims = _parallel({
@@ -373,7 +373,7 @@ def constraint_report(wh: Warehouse) -> DataFrame:
     """(table_name, column_name, rule, n) over the staged candidates of all nine tables."""
     out = None
     for spec in WAREHOUSE_TABLES:
-        part = rule_counts(staged_checks(wh, spec.name), spec.name)
+        part = rule_counts(staged_candidates(wh, spec.name), spec.name)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -381,7 +381,7 @@ def constraint_report(wh: Warehouse) -> DataFrame:
 def rejects_report(wh: Warehouse) -> DataFrame:
     out = None
     for spec in WAREHOUSE_TABLES:
-        part = rejected_rows(staged_checks(wh, spec.name), spec.name)
+        part = rejected_rows(staged_candidates(wh, spec.name), spec.name)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -425,7 +425,7 @@ def build_from_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], root:
         load_facts(wh, cleaned, dims)
         clean_done.result()
     _parallel({
-        "checks": lambda: write_table(constraint_report(wh), f"{wh.path}/_checks_report", fmt),
+        "checks": lambda: write_table(constraint_report(wh), f"{wh.path}/_rule_counts", fmt),
         "rejects": lambda: write_table(rejects_report(wh), f"{wh.path}/_rejects", fmt),
     })
     publish(spark, root, build)
