@@ -132,15 +132,17 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     don't remove anything from each other; a null id counts as larger than all others.
     """
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
-    rows = docs.select(F.col(id_col).alias("id"), rank.alias("rank"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("digest", F.md5(F.col("text").cast("binary")))
-    firsts = rows.groupBy("digest").agg(F.min("rank").alias("first"))
+    text = F.coalesce(text_col, F.lit(""))
+    rows = docs.select(F.col(id_col).alias("id"), rank.alias("rank"), text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("digest"))
     # One text may stand in many documents; only the first of them is searched.
-    texts = rows.join(firsts, "digest").where("rank = first").dropDuplicates(["digest"]).select("digest", "first", "text")
+    firsts = rows.groupBy("digest").agg(F.min("rank").alias("first"))
 
-    phrases = saved(_phrases(rows.dropDuplicates(["digest"])))
-    shared = phrases.groupBy("phrase").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a != b").select("phrase")
-    wanted = phrases.join(shared, "phrase").groupBy("digest").agg(F.collect_list("phrase").alias("phrases"))
-    around = saved(_surroundings(texts.join(wanted, "digest")).withColumn("key", F.xxhash64("words")))
+    phrases = saved(_phrases(rows))
+    code = F.xxhash64("digest")
+    shared = phrases.groupBy("phrase").agg(F.min(code).alias("a"), F.max(code).alias("b")).where("a != b").select("phrase")
+    wanted = phrases.join(shared, "phrase").groupBy("digest").agg(F.collect_set("phrase").alias("phrases")).join(firsts, "digest")
+    texts = rows.select("digest", "rank", "text").join(wanted, "digest").where("rank = first")
+    around = saved(_surroundings(texts).withColumn("key", F.xxhash64("words")))
 
     distinct = around.groupBy("phrase", "key", "words").agg(F.min("first").alias("first"))
     places = distinct.repartition("phrase").sortWithinPartitions("phrase", "first").mapInPandas(
