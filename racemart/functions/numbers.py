@@ -10,7 +10,9 @@ from racemart.functions.text import unicode_trim
 
 def to_double(c: Column) -> Column:
     """Text (or any value) read as a finite double; anything unreadable, NaN or infinite is NULL."""
-    d = unicode_trim(c.cast("string")).try_cast("double")
+    text = unicode_trim(c.cast("string"))
+    # A cast also takes hexadecimal numbers and the suffixes d and f, which are no part of a number here.
+    d = F.when(~text.rlike("[dDfFxXpP]"), text).try_cast("double")
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

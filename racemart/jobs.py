@@ -12,7 +12,6 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from racemart.plans import reports as R
 from racemart.plans import views as V
@@ -29,10 +28,13 @@ from racemart.plans.warehouse import (
 from racemart.operators.cleaning import profile_columns
 from racemart.functions.text import STANDARD_MISSING_TOKENS, MISSING_TOKENS
 from racemart.sources.raw import RAW_TABLES, WAREHOUSE_SOURCES, read_raw
-from racemart.sources.sinks import write_table
+from racemart.sources.sinks import read_csv, write_table
 
 NAMESPACE = "racemart_dw"
 
+#: Raise it with every change of a cleaning or loading rule, so that no build by the old rules is reused.
+RULES_VERSION = 2
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder named by ``spark.checkpoint.dir``."""
@@ -43,15 +45,14 @@ def work_root(spark: SparkSession) -> str:
 
 
 def input_fingerprint(spark: SparkSession, source_dir: str, names=RAW_TABLES) -> str:
-    """Hash of the input files' paths, sizes and modification times (file metadata only)."""
-    listing = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source_dir)
-        .select("path", "length", "modificationTime")
-        .where(F.regexp_extract("path", r"/([^/]+)\.[a-z]+(/|$)", 1).isin(*names))
+    """Hash of the input files' paths, sizes and modification times, and of the version of the rules."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(f"{source_dir}/{{{','.join(names)}}}.*").select("path", "length", "modificationTime")
     )
-    digest = listing.agg(F.sort_array(F.collect_list(F.concat_ws("|", "path", "length", "modificationTime")))
-                         .alias("files")).first()["files"]
-    return hashlib.sha1(("\n".join([source_dir, *digest])).encode()).hexdigest()[:16]
+    own = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(own)).first()
+    return hashlib.sha1(f"{RULES_VERSION}|{source_dir}|{count}|{total}".encode()).hexdigest()[:16]
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
@@ -85,14 +86,22 @@ def register_views(wh: Warehouse) -> None:
         fn(t).createOrReplaceTempView(name)
 
 
+def _complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder was committed."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def _derived(wh: Warehouse, name: str, build) -> DataFrame:
-    """A table derived from the published build, written once next to it and then reused."""
-    path = f"{wh.path}/_derived/{name}"
-    try:
-        return wh.spark.read.format(wh.fmt).load(path)
-    except AnalysisException:
+    """A table derived from the published tables as they are now, written once and then reused.
+
+    Its folder is named for the files that the tables consist of, so an append leads to a new one.
+    """
+    files = sorted(path for table in wh.tables().values() for path in table.inputFiles())
+    path = f"{wh.path}/_derived/{hashlib.sha1(chr(10).join(files).encode()).hexdigest()[:16]}/{name}"
+    if not _complete(wh.spark, path):
         write_table(build(), path, wh.fmt)
-        return wh.spark.read.format(wh.fmt).load(path)
+    return wh.spark.read.format(wh.fmt).load(path)
 
 
 def entries(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +154,7 @@ def clean_all_files(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = None
     for name in RAW_TABLES:
         rows_in = read_raw(spark, source_dir, name).agg(F.count(F.lit(1)).alias("rows_in"))
-        rows_out = spark.read.option("header", True).csv(paths[name]).agg(F.count(F.lit(1)).alias("rows_out"))
+        rows_out = read_csv(spark, paths[name]).agg(F.count(F.lit(1)).alias("rows_out"))
         part = rows_in.select(F.lit(name).alias("table_name"), "rows_in").join(
             rows_out.select(F.lit(name).alias("table_name"), "rows_out"), "table_name")
         counts = part if counts is None else counts.unionByName(part)
@@ -390,8 +399,7 @@ def podium_model(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = ensure_warehouse(spark, source_dir)
     e = entries(spark, source_dir)
     fitted = M.fit_podium_model(e, model_path=f"{wh.path}/_models/podium")
-    scored = _derived(wh, "podium_scores", lambda: M.score_podium_model(fitted, e))
-    return scored.select("result_id", "race_key", "year", "podium_probability")
+    return M.score_podium_model(fitted, e).select("result_id", "race_key", "year", "podium_probability")
 
 
 def podium_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -400,9 +408,8 @@ def podium_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 
     wh = ensure_warehouse(spark, source_dir)
     e = entries(spark, source_dir)
-    scored = _derived(wh, "podium_scores", lambda: M.score_podium_model(M.fit_podium_model(
-        e, model_path=f"{wh.path}/_models/podium"), e))
-    return M.evaluate_podium_model(scored)
+    fitted = M.fit_podium_model(e, model_path=f"{wh.path}/_models/podium")
+    return M.evaluate_podium_model(M.score_podium_model(fitted, e))
 
 
 # ---------------------------------------------------------------- end-to-end report run

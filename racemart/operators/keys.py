@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from racemart.sources.saved import saved
+
 _PID = "_key_pid"
 _LOCAL = "_key_local"
 _OFFSET = "_key_offset"
@@ -20,19 +22,20 @@ def with_dense_key(
     """Add ``key_col`` numbering rows ``start + 1, start + 2, ...`` in ``order_cols`` order.
 
     ``Window.orderBy`` without a partition would sort every row in one task. Instead rows are
-    range-partitioned on the order columns (balanced by sampling, so no hot range), sorted
-    within each partition and numbered locally; a per-partition row count, prefix-summed over
-    at most ``num_partitions`` rows, is broadcast back as each partition's offset. When the
-    order columns are unique the numbering is deterministic, so a recomputed task after an
-    executor loss gives the same keys; with ties the keys stay distinct and dense.
-    ``start`` may be a literal or a one-row scalar column (for appends after a stored maximum).
+    range-partitioned on the order columns, sorted within each partition and numbered locally, and
+    each partition's offset is the number of rows before it. The numbered rows are written to the
+    checkpoint folder before they are counted: Spark samples the ranges anew for each plan, so
+    counts taken from a second plan would not fit the rows of the first. With ties in the order
+    columns the keys stay distinct and dense. ``start`` may be a literal or a one-row scalar column
+    (for appends after a stored maximum).
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    pid = F.spark_partition_id().cast("bigint")
-    tagged = ranged.withColumn(_PID, pid).withColumn(
-        _LOCAL, F.monotonically_increasing_id() - F.shiftleft(pid, 33)
+    number = F.monotonically_increasing_id()
+    tagged = saved(ranged.withColumn(_LOCAL, number)).select(
+        *[F.col(f"`{c}`") for c in df.columns], F.shiftright(_LOCAL, 33).alias(_PID),
+        F.col(_LOCAL).bitwiseAND(F.lit(2**33 - 1)).alias(_LOCAL),
     )
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table folder; ``overwrite`` replaces an earlier output of the same job."""
@@ -11,17 +13,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header; quotes inside values are doubled so the file reads back unchanged."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """CSV with a header that ``read_csv`` reads back unchanged: padding, quotes and line breaks included."""
+    df.write.mode(mode).options(**CSV).csv(path)
 
 
 def read_csv(spark, path: str, schema=None) -> DataFrame:
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(**CSV, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
-
-
-def write_text(df: DataFrame, path: str) -> None:
-    """One text file of the single string column, in the DataFrame's order."""
-    df.coalesce(1).write.mode("overwrite").text(path)
