@@ -112,4 +112,4 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Callable[[Column, Colu
     named, cascade = rules(F.col("text"), F.col("words")), F
     for name in order_rules(rows, named, sample_rows):
         cascade = cascade.when(named[name], name)
-    return rows.select("row.*", cascade.alias("rejected_by"))
+    return rows.select("row", cascade.alias("verdict")).select("row.*", F.col("verdict").alias("rejected_by"))

@@ -13,7 +13,7 @@ from random import Random
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from racemart.llm.saved import saved
+from racemart.sources.saved import saved
 
 #: Rows that one task numbers, about.
 BUCKET = 100_000
@@ -81,4 +81,4 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 7) -> Data
         "shard", "bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
     order = Window.partitionBy("shard", "bucket").orderBy("again", "n")
     return dealt.withColumn("rank", F.row_number().over(order)).join(offsets, ["shard", "bucket"]).select(
-        "row.*", "shard", (F.col("before") + F.col("rank") - 1).alias("slot"))
+        "row", "shard", (F.col("before") + F.col("rank") - 1).alias("slot")).select("row.*", "shard", "slot")
