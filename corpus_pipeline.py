@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from racemart.llm.contamination import mark_benchmark_passages
 from racemart.llm.packing import pack
 from racemart.llm.queries import labelled, read
-from racemart.llm.saved import folder
+from racemart.sources.saved import folder
 from racemart.llm.secrets import redact
 from racemart.llm.simhash import keep_one_of_each
 from racemart.llm.toxicity import toxicity, train_chain
