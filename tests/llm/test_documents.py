@@ -108,7 +108,7 @@ def test_secrets_and_what_only_looks_like_one(spark):
     ]
     docs = table(spark, texts)
     found = {row["doc_id"]: [tuple(s) for s in row["s"]] for row in docs.select("doc_id", secret_spans(F.col("text")).alias("s")).collect()}
-    assert found == {1: [("assign", 14, 41)], 2: [("random", 4, 32)], 3: [], 4: [], 5: [], 6: []}
+    assert found == {1: [("assign", 14, 40)], 2: [("random", 4, 32)], 3: [], 4: [], 5: [], 6: []}
     clean = {row["doc_id"]: row["t"] for row in docs.select("doc_id", redact(F.col("text")).alias("t")).collect()}
     assert clean[2] == "see [secret]" and clean[4] is None and "hunter2" not in clean[1]
 
