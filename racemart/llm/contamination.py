@@ -68,13 +68,15 @@ class Index:
             if n:
                 self.by_size.setdefault((n, len(codes)), []).append((item, Counter(codes.tolist()), _simhash(codes, np.zeros(1, int), len(codes))[0]))
         self.known = np.unique(np.array([c for group in self.by_size.values() for _, own, _ in group for c in own], np.uint64))
+        #: Which of the known shingles stand in items of each length.
+        self.held = {key: np.isin(self.known, np.array([c for _, own, _ in group for c in own], np.uint64)) for key, group in self.by_size.items()}
         self.blocks = {key: np.array([prints for _, _, prints in group]) for key, group in self.by_size.items()}
 
     def near(self, key: tuple[int, int], prints: np.ndarray) -> list[int]:
         """Items of this length within the radius, of those with a byte that differs in few enough bits."""
         distance = BYTE_DISTANCE[self.blocks[key], prints]
         some = np.nonzero((distance <= RADIUS // 8).any(axis=1))[0]
-        return [int(i) for i in some if distance[i].sum() <= RADIUS]
+        return some[distance[some].sum(axis=1, dtype=np.int32) <= RADIUS].tolist()
 
     def find(self, words: _Words, text: str | None) -> dict[int, tuple[float, int]]:
         """For each item found: its highest similarity and the word where that window starts."""
@@ -85,11 +87,12 @@ class Index:
         shared = self.known[place] == codes
         if not shared.any():
             return {}
-        before, best = np.concatenate([[0], np.cumsum(shared)]), {}
+        best: dict[int, tuple[float, int]] = {}
         for (size, length), group in self.by_size.items():
             if length > len(codes) or (size < SHINGLE and size != n):
                 continue
-            # A window can reach the similarity only if it has that share of shingles from the benchmark.
+            # A window can reach the similarity only if it has that share of shingles from items of its length.
+            before = np.concatenate([[0], np.cumsum(shared & self.held[size, length][place])])
             starts = np.nonzero(before[length:] - before[:-length] >= self.similarity * length - 1e-9)[0]
             if not len(starts):
                 continue
