@@ -1,9 +1,9 @@
 """Benchmark passages inside training documents.
 
-Each benchmark item is compared with windows of its own length in words. A window's SimHash must lie
-within ``RADIUS`` bits of the item's. Blocks of bits find all such items: if all bytes differed in more
-than an eighth of the radius, the whole would be further away. The similarity of the pair's weighted
-word shingles then decides, a shingle's weight being how often it occurs.
+Each benchmark item is compared with windows of its own length in words, or with the whole text if that
+is shorter. A window's SimHash must lie within ``RADIUS`` bits of the item's. Blocks of bits find all such
+items: if all bytes differed in more than an eighth of the radius, the whole would be further away. The
+similarity of the pair's weighted word shingles then decides, a shingle's weight being how often it occurs.
 """
 
 from __future__ import annotations
@@ -89,21 +89,22 @@ class Index:
             return {}
         best: dict[int, tuple[float, int]] = {}
         for (size, length), group in self.by_size.items():
-            if length > len(codes) or (size < SHINGLE and size != n):
+            span, least = min(length, len(codes)), self.similarity * length - 1e-9
+            if span < least or (size < SHINGLE and size != n):
                 continue
-            # A window can reach the similarity only if it has that share of shingles from items of its length.
+            # A window can reach the similarity only if it shares that part of an item's shingles.
             before = np.concatenate([[0], np.cumsum(shared & self.held[size, length][place])])
-            starts = np.nonzero(before[length:] - before[:-length] >= self.similarity * length - 1e-9)[0]
+            starts = np.nonzero(before[span:] - before[:-span] >= least)[0]
             if not len(starts):
                 continue
-            first, last = starts[0], starts[-1] + length
-            for start, prints in zip(starts.tolist(), _simhash(codes[first:last], starts - first, length), strict=True):
+            first, last = starts[0], starts[-1] + span
+            for start, prints in zip(starts.tolist(), _simhash(codes[first:last], starts - first, span), strict=True):
                 window = None
                 for i in self.near((size, length), prints):
                     item, own, _ = group[i]
-                    window = window or Counter(codes[start : start + length].tolist())
+                    window = window or Counter(codes[start : start + span].tolist())
                     both = (window & own).total()
-                    score = both / (2 * length - both)
+                    score = both / (length + span - both)
                     if score >= self.similarity and score > best.get(item, (0, 0))[0]:
                         best[item] = (score, start)
         return best

@@ -98,6 +98,14 @@ def test_benchmark_passages_are_found_whole_or_nearly(spark):
     assert {row["doc_id"]: row["start"] for row in rows}[1] == 300
 
 
+def test_texts_shorter_than_a_benchmark_passage_are_compared_whole(spark):
+    item = prose(7, 60)
+    texts = [(1, " ".join(item[:-1])), (2, " ".join(item[5:54])), (3, " ".join(item[:40])), (4, " ".join(item[:3]))]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    rows = find_benchmark_passages(table(spark, texts), benchmark).collect()
+    assert {row["doc_id"]: (row["similarity"], row["start"]) for row in rows} == {1: (55 / 56, 0), 2: (45 / 56, 0)}
+
+
 def test_secrets_and_what_only_looks_like_one(spark):
     # All credentials here are made up for the test.
     random_string = "q9Zx7TfL2vKp8RwY4mNs6BhD1cJg"
