@@ -5,6 +5,9 @@ so equal windows name equal phrases. Phrases that only one text holds are droppe
 around the others are dealt by phrase into shards. Each shard compiles its passages, word by word, into an
 Aho-Corasick automaton and streams its stretches through it, which finds every window that an earlier
 document holds. A stretch meets only the automaton that can match it, so the work grows with the text.
+
+A phrase that stands in very many texts, such as a common line, would bring more stretches than one task
+can hold. Around such a phrase, windows are compared by a digest of all their words, each on its own.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ WINDOW, PHRASE = 50, 10
 KEPT_WORDS = 500_000
 #: Words of distinct stretches that one automaton is compiled from, about.
 SHARD_WORDS = 50_000
+#: Stretches around one phrase that one automaton takes, at most.
+SHARD_STRETCHES = 1_000
 FACTORS = (2 * np.arange(PHRASE, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,35 +56,47 @@ def stretches(words: list[bytes], codes: _Codes) -> tuple[np.ndarray, np.ndarray
 
 
 def _phrases(texts: DataFrame) -> DataFrame:
-    """The phrases that each text's windows name."""
+    """The phrases that each text's windows name, once for each stretch."""
     @F.pandas_udf("array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes = _Codes()
         for series in batches:
             split = [text.encode().split() for text in series]
-            yield pd.Series([np.unique(stretches(words, codes)[0]) if len(words) >= WINDOW else [] for words in split], dtype=object)
+            yield pd.Series([stretches(words, codes)[0] if len(words) >= WINDOW else [] for words in split], dtype=object)
 
     return texts.select("digest", F.explode(run("text")).alias("phrase"))
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
-    """For each text with ``phrases`` to look at: the stretches of words around them."""
-    kind = "array<struct<phrase:bigint,start:int,words:string>>"
+    """For each text with ``phrases`` to look at: the stretches of words around them, and which are around ``frequent`` ones."""
+    kind = "array<struct<phrase:bigint,start:int,words:string,often:boolean>>"
 
     @F.pandas_udf(kind)
-    def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         codes = _Codes()
-        for series, wanted in batches:
+        for series, wanted, frequent in batches:
             found = []
-            for text, phrases in zip(series, wanted, strict=True):
-                words, phrases = text.encode().split(), set(phrases.tolist())
+            for text, phrases, often in zip(series, wanted, frequent, strict=True):
+                words, phrases, often = text.encode().split(), set(phrases.tolist()), set(often.tolist())
                 found.append([
-                    {"phrase": phrase, "start": start, "words": b" ".join(words[start : end + WINDOW]).decode()}
+                    {"phrase": phrase, "start": start, "words": b" ".join(words[start : end + WINDOW]).decode(), "often": phrase in often}
                     for phrase, start, end in zip(*map(np.ndarray.tolist, stretches(words, codes)), strict=True) if phrase in phrases
                 ])
             yield pd.Series(found, dtype=object)
 
-    return texts.select("digest", "first", F.explode(run("text", "phrases")).alias("s")).select("digest", "first", "s.*")
+    return texts.select("digest", "first", F.explode(run("text", "phrases", "frequent")).alias("s")).select("digest", "first", "s.*")
+
+
+def _located_singly(crowded: DataFrame) -> DataFrame:
+    """From distinct stretches: each window that an earlier document holds, found by a digest of its words."""
+    @F.pandas_udf("array<binary>")
+    def digests(series: pd.Series) -> pd.Series:
+        split = [text.encode().split() for text in series]
+        return pd.Series([[xxhash.xxh3_128_digest(b" ".join(words[at : at + WINDOW])) for at in range(len(words) - WINDOW + 1)] for words in split], dtype=object)
+
+    windows = crowded.select("phrase", "key", "first", F.posexplode(digests("words")).alias("low", "window"))
+    held = windows.groupBy("window").agg(F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last")
+    return windows.join(held, "window").where("first > owner").select("phrase", "key", "low", F.col("low") + WINDOW)
 
 
 def _compile(passages: list[tuple[int, tuple[int, ...]]]) -> ahocorasick.Automaton:
@@ -139,18 +156,24 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     phrases = saved(_phrases(rows))
     code = F.xxhash64("digest")
-    shared = phrases.groupBy("phrase").agg(F.min(code).alias("a"), F.max(code).alias("b")).where("a != b").select("phrase")
-    wanted = phrases.join(shared, "phrase").groupBy("digest").agg(F.collect_set("phrase").alias("phrases")).join(firsts, "digest")
+    shared = phrases.groupBy("phrase").agg(F.min(code).alias("a"), F.max(code).alias("b"), F.count("*").alias("n")).where("a != b").select("phrase", "n")
+    frequent = F.when(F.col("n") > SHARD_STRETCHES, F.col("phrase"))
+    wanted = phrases.join(shared, "phrase").groupBy("digest").agg(
+        F.collect_set("phrase").alias("phrases"), F.collect_set(frequent).alias("frequent")).join(firsts, "digest")
     texts = rows.select("digest", "rank", "text").join(wanted, "digest").where("rank = first")
     around = saved(_surroundings(texts).withColumn("key", F.xxhash64("words")))
+    # At most one phrase for every SHARD_STRETCHES stretches, so few enough to broadcast.
+    crowded = F.broadcast(saved(
+        around.where("often").select("phrase", "key").distinct().groupBy("phrase").count().where(F.col("count") > SHARD_STRETCHES).select("phrase")))
 
     distinct = around.groupBy("phrase", "key", "words").agg(F.min("first").alias("first"))
-    places = distinct.repartition("phrase").sortWithinPartitions("phrase", "first").mapInPandas(
-        _located, "phrase long, key long, low int, high int")
+    places = distinct.join(crowded, "phrase", "left_anti").repartition("phrase").sortWithinPartitions("phrase", "first").mapInPandas(
+        _located, "phrase long, key long, low int, high int").union(_located_singly(distinct.join(crowded, "phrase")))
     whole = distinct.select("phrase", "key", F.col("first").alias("owner"))
     placed = around.drop("words").join(places, ["phrase", "key"]).select("digest", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
     length = F.size(F.split("words", " "))
     later = around.join(whole, ["phrase", "key"]).where("first > owner").select("digest", F.col("start"), F.col("start") + length)
+
     gone = placed.union(later).toDF("digest", "low", "high").groupBy("digest").agg(F.collect_list(F.struct("low", "high")).alias("gone"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")

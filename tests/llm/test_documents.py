@@ -4,10 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
-from racemart.llm import quality
+from racemart.llm import passages, quality
 from racemart.llm.components import components
 from racemart.llm.contamination import find_benchmark_passages
 from racemart.llm.licenses import scan_licenses
@@ -139,6 +140,22 @@ def test_passages_of_earlier_documents_are_cut(spark):
     assert found[11]["n_words"] == 0
 
 
+def test_a_line_in_very_many_texts_is_not_held_by_one_task(spark, monkeypatch):
+    line, locate = prose(40, 45), passages._located
+
+    def watched(batches):
+        frames = list(batches)
+        assert not frames or pd.concat(frames).groupby("phrase").size().max() <= 1000
+        yield from locate(iter(frames))
+
+    monkeypatch.setattr(passages, "_located", watched)
+    texts = {i: [f"a{i}x{k}" for k in range(20)] + line + [f"b{i}x{k}" for k in range(20)] for i in range(1500)}
+    texts |= {2000: ["new"] * 9 + texts[7][10:70] + ["end"], 2001: texts[8][:50], 2002: texts[9][36:] + ["end"], 2003: texts[9][35:] + ["last"]}
+    found = remove_repeated_passages(table(spark, [(i, " ".join(words)) for i, words in texts.items()])).where("n_removed > 0").collect()
+    assert {row["doc_id"]: (row["n_removed"], row["kept"]) for row in found} == {
+        2000: (60, "new " * 9 + "end"), 2001: (50, ""), 2003: (50, "last")}
+
+
 def test_quality_counts_and_cascade(spark):
     a = prose(30, 60)
     texts = [(1, " ".join(a)), (2, " ".join(a[:10] * 5 + a)), (3, "x y\nx y\n\n \nz #$%"), (4, None), (5, " ".join(["#*$"] * 40)), (6, "w " * 9)]
