@@ -1,7 +1,8 @@
 """Secrets in whole texts: fixed patterns, and random strings by how badly a tokenizer compresses them.
 
 A vocabulary learned from text spends few tokens on words and about one per one or two characters on
-random strings. Known harmless ones, such as digests, UUIDs and identifiers made of words, are excluded.
+random strings. Known harmless ones, such as digests, UUIDs and identifiers made of words, are excluded;
+the parts of an identifier count as words only if the vocabulary spends few tokens on them, too.
 """
 
 from __future__ import annotations
@@ -27,10 +28,21 @@ DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 #: Words or numbers joined by marks, or words in camel case.
 IDENTIFIER = re.compile(r"[+/_=-]*(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+))*[+/_=-]*|[a-z]*(?:[A-Z][a-z]{2,})+[0-9]{0,4}")
+#: Parts of an identifier that can be told from random letters; a single letter can't.
+PART = re.compile(r"[A-Z][a-z]+|[a-z]{2,}|[A-Z]{2,}")
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+def _harmless(run: str, path: str, chars_per_token: float) -> bool:
+    if DIGEST.fullmatch(run) or UUID.fullmatch(run):
+        return True
+    if not IDENTIFIER.fullmatch(run):
+        return False
+    parts = PART.findall(run)
+    return sum(map(len, parts)) >= chars_per_token * sum(len(encoding(path).encode_ordinary(part)) for part in parts)
+
+
 def find(text: str | None, path: str, chars_per_token: float = 2.0) -> list[tuple[str, int, int]]:
     """Kind, start and end (code points, end exclusive) of each secret, by start, then kind; none in a null text."""
     text = text or ""
@@ -41,9 +53,8 @@ def find(text: str | None, path: str, chars_per_token: float = 2.0) -> list[tupl
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     for m in DENSE.finditer(text):
         run = m[0]
-        if not any(known.fullmatch(run) for known in (DIGEST, UUID, IDENTIFIER)):
-            if len(run) < chars_per_token * len(encoding(path).encode_ordinary(run)):
-                found.append((m.start(), 3, m.end()))
+        if len(run) < chars_per_token * len(encoding(path).encode_ordinary(run)) and not _harmless(run, path, chars_per_token):
+            found.append((m.start(), 3, m.end()))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 

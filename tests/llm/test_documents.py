@@ -1,5 +1,6 @@
 """Each operator on small texts against a plain version of its definition, odd rows included."""
 
+import os
 import re
 from collections import Counter
 
@@ -13,7 +14,7 @@ from racemart.llm.components import components
 from racemart.llm.contamination import find_benchmark_passages
 from racemart.llm.licenses import scan_licenses
 from racemart.llm.passages import remove_repeated_passages
-from racemart.llm.secrets import redact, secret_spans
+from racemart.llm.secrets import find, redact, secret_spans
 from racemart.llm.simhash import fingerprint, keep_one_of_each, link_near, near_duplicates
 from racemart.llm.toxicity import toxicity, train_chain
 
@@ -122,6 +123,14 @@ def test_secrets_and_what_only_looks_like_one(spark):
     assert clean[2] == "see [secret]" and clean[4] is None and "hunter2" not in clean[1]
 
 
+def test_random_letters_of_one_case_are_secrets():
+    # All credentials here are made up for the test.
+    keys = ["xkqzvbwpqjztmmxkplqzwvhd", "XKQZVBWPQJZTMMXKPLQZWVHD", "xkqz-bvwp-qjzt-mmxk-plqz", "XKQZ_BVWP_QJZT_MMXK_PLQZ"]
+    words = ["internationalization", "MAXIMUM_CONNECTION_TIMEOUT", "some-long-name-in-lower-case", "a-b-c-d-e-f-g-h-i-j-k", "2024-01-02-2024-01-03"]
+    assert [find(key, os.environ["TOKENIZER_DIR"]) for key in keys] == [[("random", 0, len(key))] for key in keys]
+    assert not any(find(word, os.environ["TOKENIZER_DIR"]) for word in words)
+
+
 def test_passages_of_earlier_documents_are_cut(spark):
     shared, long = prose(20, 70), prose(21, 400)
     texts = [
