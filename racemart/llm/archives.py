@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from base64 import b32decode
+from base64 import b32decode, b32encode
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
@@ -30,7 +30,7 @@ ARC_FIELDS = {
     "1": ("url", "ip", "date", "content_type", "length"),
     "2": ("url", "ip", "date", "content_type", "result", "checksum", "location", "offset", "file", "length"),
 }
-ARC_RECORD = "record_id string, type string, uri string, ip string, date string, content_type string, http binary, payload binary, payload_bytes long, digest binary"
+ARC_RECORD = "record_id string, type string, uri string, ip string, date string, content_type string, http binary, payload binary, payload_bytes long, digest string"
 WARC_RECORD = "record_id string, type string, uri string, date string, refers_to string, http string, payload binary, payload_bytes long, payload_digest string"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Revisits of one payload are dealt to so many tasks.
@@ -102,7 +102,7 @@ def _arc_records(payloads: bool) -> Callable[[str], Cut]:
             return {
                 "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{number} {header}').urn}>", "type": "response" if split else "resource",
                 "uri": named["url"], "ip": named["ip"], "date": named["date"], "content_type": named["content_type"], "http": body[:split],
-                "payload": payload if payloads else b"", "payload_bytes": len(payload), "digest": hashlib.sha1(payload).digest(),
+                "payload": payload if payloads else b"", "payload_bytes": len(payload), "digest": "sha1:" + b32encode(hashlib.sha1(payload).digest()).decode(),
             }, stop
 
         return cut
@@ -120,13 +120,6 @@ def read_arc(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame
     return _records(spark, path, "\n", _arc_records(payloads), ARC_RECORD)
 
 
-def _base32(digest: Column) -> Column:
-    """Twenty bytes in base 32, as WARC writers print SHA-1 digests."""
-    bits = F.concat(*[F.lpad(F.conv(F.substring(F.hex(digest), i, 10), 16, 2), 40, "0") for i in range(1, 41, 10)])
-    letters = F.lit("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(31)), lambda i: letters.substr(F.conv(bits.substr(i * 5 + 1, F.lit(5)), 2, 10).cast("int") + 1, F.lit(1))), "")
-
-
 def _iso(date: Column) -> Column:
     """A 14-digit date as WARC writes it; a date that can't be read becomes the epoch, since the field is required."""
     read = F.coalesce(F.try_to_timestamp(date, F.lit("yyyyMMddHHmmss")), F.timestamp_seconds(F.lit(0)))
@@ -160,8 +153,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, preferred: Colum
     header = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", kind), line("WARC-Record-ID", F.col("record_id")),
         line("WARC-Target-URI", F.col("uri")), line("WARC-Date", _iso(F.col("date"))), line("WARC-IP-Address", F.col("ip")),
-        line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), _base32(F.col("digest")))),
-        line("WARC-Block-Digest", F.concat(F.lit("sha1:"), _base32(F.unhex(F.sha1(block))))),
+        line("WARC-Payload-Digest", F.col("digest")),
         F.when(again, F.concat(
             line("WARC-Profile", F.lit(REVISIT)), line("WARC-Refers-To", F.col("original.record_id")),
             line("WARC-Refers-To-Target-URI", F.col("original.uri")), line("WARC-Refers-To-Date", _iso(F.col("original.date"))),
