@@ -26,6 +26,8 @@ from racemart.sources.saved import saved
 
 WINDOW, PHRASE = 50, 10
 KEPT_WORDS = 500_000
+#: Texts that a task takes apart at once.
+PART_ROWS = 64
 #: Words of distinct stretches that one automaton is compiled from, about.
 SHARD_WORDS = 50_000
 #: Stretches around one phrase that one automaton takes, at most.
@@ -55,13 +57,21 @@ def stretches(words: list[bytes], codes: _Codes) -> tuple[np.ndarray, np.ndarray
     return phrases[named[first]].view(np.int64), first, np.concatenate([first[1:], [len(named)]]) - 1
 
 
+def _parts(batches: Iterator[pd.Series | tuple[pd.Series, ...]]) -> Iterator[tuple[pd.Series, ...]]:
+    """The same columns a few rows at a time, so that the words of a whole batch are never held together."""
+    for columns in batches:
+        columns = columns if isinstance(columns, tuple) else (columns,)
+        for at in range(0, len(columns[0]), PART_ROWS):
+            yield tuple(column.iloc[at : at + PART_ROWS] for column in columns)
+
+
 def _phrases(texts: DataFrame) -> DataFrame:
     """The phrases that each text's windows name, once for each stretch."""
     @F.pandas_udf("array<long>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         codes = _Codes()
-        for series in batches:
-            split = [text.encode().split() for text in series]
+        for (series,) in _parts(batches):
+            split = (text.encode().split() for text in series)
             yield pd.Series([stretches(words, codes)[0] if len(words) >= WINDOW else [] for words in split], dtype=object)
 
     return texts.select("digest", F.explode(run("text")).alias("phrase"))
@@ -74,7 +84,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
     @F.pandas_udf(kind)
     def run(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         codes = _Codes()
-        for series, wanted, frequent in batches:
+        for series, wanted, frequent in _parts(batches):
             found = []
             for text, phrases, often in zip(series, wanted, frequent, strict=True):
                 words, phrases, often = text.encode().split(), set(phrases.tolist()), set(often.tolist())
@@ -90,9 +100,10 @@ def _surroundings(texts: DataFrame) -> DataFrame:
 def _located_singly(crowded: DataFrame) -> DataFrame:
     """From distinct stretches: each window that an earlier document holds, found by a digest of its words."""
     @F.pandas_udf("array<binary>")
-    def digests(series: pd.Series) -> pd.Series:
-        split = [text.encode().split() for text in series]
-        return pd.Series([[xxhash.xxh3_128_digest(b" ".join(words[at : at + WINDOW])) for at in range(len(words) - WINDOW + 1)] for words in split], dtype=object)
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for (series,) in _parts(batches):
+            split = (text.encode().split() for text in series)
+            yield pd.Series([[xxhash.xxh3_128_digest(b" ".join(words[at : at + WINDOW])) for at in range(len(words) - WINDOW + 1)] for words in split], dtype=object)
 
     windows = crowded.select("phrase", "key", "first", F.posexplode(digests("words")).alias("low", "window"))
     held = windows.groupBy("window").agg(F.min("first").alias("owner"), F.max("first").alias("last")).where("owner < last")
@@ -178,7 +189,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for series, copies, spans in batches:
+        for series, copies, spans in _parts(batches):
             found = []
             for text, copy, gone in zip(series, copies, spans, strict=True):
                 words = text.encode().split()

@@ -39,10 +39,8 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Place of every document after a uniform shuffle into eight shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
-    own = read(spark, source_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(own, 8).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return shuffle_into_shards(read(spark, source_dir, "documents"), 8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,8 +26,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 DENSE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})", re.IGNORECASE)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
-#: Words or numbers joined by marks, or words in camel case.
-IDENTIFIER = re.compile(r"[+/_=-]*(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+)(?:[+/_=-]+(?:[A-Za-z][a-z]*|[A-Z]+|[0-9]+))*[+/_=-]*|[a-z]*(?:[A-Z][a-z]{2,})+[0-9]{0,4}")
+#: Words or numbers joined by marks, or words in camel case. No letter fits two of the choices, so that a failed match takes no retries.
+IDENTIFIER = re.compile(
+    r"[+/_=-]*(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![a-zA-Z0-9])(?:[+/_=-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?![a-zA-Z0-9]))*+[+/_=-]*|[a-z]*(?:[A-Z][a-z]{2,})+[0-9]{0,4}")
 #: Parts of an identifier that can be told from random letters; a single letter can't.
 PART = re.compile(r"[A-Z][a-z]+|[a-z]{2,}|[A-Z]{2,}")
 

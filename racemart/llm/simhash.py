@@ -116,25 +116,29 @@ def near_duplicates(
 ) -> DataFrame:
     """One row per document: id, ``fingerprint`` (signed long) and ``component_id``, the smallest id in reach.
 
+    ``group`` tells components apart even where they share an id, and ``text_hash`` the texts of one id.
     Texts without words (null, empty, blank) have fingerprint 0 and are linked like any other. Repeated
     rows stay and share a component. A component of null ids alone has a null ``component_id``.
     """
-    rows = saved(docs.select(F.col(id_col).cast("long").alias("id"), fingerprints(F.col(text_col), size).alias("fingerprint")))
+    rows = saved(docs.select(F.col(id_col).cast("long").alias("id"), fingerprints(F.col(text_col), size).alias("fingerprint"),
+                             F.xxhash64(text_col).alias("text_hash")))
     codes = saved(rows.groupBy(F.col("fingerprint").alias("code")).agg(F.min("id").alias("first")))
     classes = codes.join(link_near(codes, radius).withColumnRenamed("node", "code"), "code", "left")
     classes = classes.select("code", "first", F.coalesce("component", "code").alias("component"))
     least = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = classes.join(least, "component").select("code", "component_id")
+    named = classes.join(least, "component").select("code", "component_id", F.col("component").alias("group"))
     return rows.join(named, F.col("fingerprint") == F.col("code")).select(
-        F.col("id").alias(id_col), "fingerprint", "component_id")
+        F.col("id").alias(id_col), "fingerprint", "component_id", "group", "text_hash")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows, all columns, of one document from each group of near copies: the one with the smallest id.
 
-    A row with a null id gives way to any other; without one, the text with the smallest hash stays.
+    A row with a null id gives way to any other. Of texts that share the smallest id, the one with the smallest
+    hash stays; different texts that share an id but lie in different groups all stay. Repeated rows become one.
     """
     late = F.xxhash64(F.coalesce(text_col, F.lit(""))).bitwiseAND(F.lit(2**62 - 1)) + 2**62
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), late).alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
-    stays = near_duplicates(keyed, "key", "text").select(F.col("component_id").alias("key")).distinct()
-    return keyed.select("key", "row").join(stays, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    stays = near_duplicates(keyed, "key", "text").groupBy("group").agg(F.min(F.struct("key", "text_hash")).alias("first")).select("first.*")
+    hashed = keyed.select("key", F.xxhash64("text").alias("text_hash"), "row")
+    return hashed.join(stays, ["key", "text_hash"], "left_semi").dropDuplicates(["key", "text_hash"]).select("row.*")

@@ -205,3 +205,24 @@ def test_fingerprint_follows_its_definition():
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 3]), 42) for i in range(len(words) - 2)]
     expected = sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
     assert fingerprint("The quick brown fox  jumps\nover the lazy dog") % 2**64 == expected
+
+
+def test_long_runs_of_letters_are_judged_at_once():
+    import time
+    start = time.monotonic()
+    for run in ("A-" * 10_000 + "A1", "A" * 10_000 + "-b1B", "-" * 10_000 + "aB1", "Ab" * 10_000 + "_", "a1-" * 10_000):
+        find(run, os.environ["TOKENIZER_DIR"])
+    assert time.monotonic() - start < 5
+
+
+def test_a_large_batch_is_taken_apart_in_small_parts():
+    sizes = [len(part[0]) for part in passages._parts(iter([pd.Series(["word"] * 10_000), (pd.Series(["a"] * 65), pd.Series([1] * 65))]))]
+    assert sum(sizes) == 10_065 and max(sizes) <= passages.PART_ROWS
+
+
+def test_different_texts_with_one_id_all_stay(spark):
+    words = np.random.default_rng(2).permutation([f"w{i}" for i in range(3000)])
+    texts = [" ".join(words[i * 300 : i * 300 + 300]) for i in range(4)]
+    rows = [(7, texts[0], "a"), (7, texts[1], "b"), (8, texts[0], "c"), (9, texts[2], "d"), (9, texts[2], "d"), (None, texts[2], "e"), (None, texts[3], "f")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
+    assert sorted(r["row"] for r in kept) == ["a", "b", "d", "f"]
