@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from racemart.sources.saved import saved
 
 #: Rows that one task numbers, about.
-BUCKET = 100_000
+BUCKET = 20_000
 
 
 def _hypergeometric(random: Random, good: int, bad: int, draws: int) -> int:
@@ -72,7 +72,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 8, seed: int = 7) -> Data
     total = sum(count for _, count in counts)
     bits = max(1, math.ceil(math.log2(max(1, total / shards / BUCKET))))
     again = F.xxhash64("n", F.lit(seed))
-    dealt = local.join(cuts, "part").select(
+    dealt = local.join(F.broadcast(cuts), "part").select(  # as large as the list that the driver holds anyway
         "row", "n", again.alias("again"), F.shiftrightunsigned(again, 64 - bits).alias("bucket"),
         F.size(F.filter("ends", lambda end: end <= F.col("place"))).alias("shard"),
     )
