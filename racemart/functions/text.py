@@ -65,8 +65,3 @@ def year_round(year: Column, rnd: Column) -> Column:
 def short_label(year: Column, name: Column, width: int = 20) -> Column:
     """The year, one space and the first ``width`` characters of a name."""
     return F.concat_ws(" ", year.cast("string"), F.substring(name, 1, width))
-
-
-def char_length(c: Column) -> Column:
-    """Length in characters (not bytes)."""
-    return F.char_length(c)

@@ -9,19 +9,23 @@ cluster), in ``<checkpoint dir>/racemart/<fingerprint of the inputs>``.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racemart.plans import reports as R
 from racemart.plans import views as V
+from racemart.plans.catalog import object_counts, register
 from racemart.plans.cleaning import clean_table
+from racemart.plans.csv_folder import clean_folder, describe_cells
 from racemart.plans.warehouse import (
+    NAMESPACE,
     Warehouse,
     build_warehouse as _build,
     cleaned_tables,
     constraint_report,
-    open_warehouse,
+    open_warehouse as _open,
     row_counts,
     write_clean_outputs,
 )
@@ -30,8 +34,6 @@ from racemart.functions.text import STANDARD_MISSING_TOKENS, MISSING_TOKENS
 from racemart.sources.raw import RAW_TABLES, WAREHOUSE_SOURCES, read_raw
 from racemart.sources.sinks import read_csv, write_table
 
-NAMESPACE = "racemart_dw"
-
 #: Raise it with every change of a cleaning or loading rule, so that no build by the old rules is reused.
 RULES_VERSION = 2
 
@@ -61,29 +63,8 @@ def warehouse_root(spark: SparkSession, source_dir: str) -> str:
 
 def ensure_warehouse(spark: SparkSession, source_dir: str, rebuild: bool = False) -> Warehouse:
     root = warehouse_root(spark, source_dir)
-    wh = None if rebuild else open_warehouse(spark, root)
-    if wh is None:
-        wh = _build(spark, source_dir, root)
-        register_warehouse(wh)
-    return wh
-
-
-def register_warehouse(wh: Warehouse, namespace: str = NAMESPACE) -> None:
-    """Register the published tables in one catalog namespace (external tables on their folders)."""
-    spark = wh.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
-    for name in wh.tables():
-        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-        spark.catalog.createTable(f"{namespace}.{name}", path=wh.table_path(name), source=wh.fmt)
-
-
-def register_views(wh: Warehouse) -> None:
-    """Register the analytical views as session views over the published tables."""
-    t = wh.tables()
-    for name, fn in (("vw_race_analysis", V.race_analysis), ("vw_driver_season", V.driver_season),
-                     ("vw_constructor_season", V.constructor_season),
-                     ("vw_qualifying_vs_race", V.qualifying_vs_race), ("vw_pitstop_strategy", V.pitstop_strategy)):
-        fn(t).createOrReplaceTempView(name)
+    wh = None if rebuild else _open(spark, root)
+    return _build(spark, source_dir, root) if wh is None else wh
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -161,6 +142,14 @@ def clean_all_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return counts
 
 
+def clean_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean every CSV file in a folder, known or not, read the cleaned files back and describe their columns."""
+    out_dir = f"{work_root(spark)}/clean-folder/{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    tables = clean_folder(spark, folder, out_dir)
+    parts = [describe_cells(table, name) for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def profile_races(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape, per-column missing counts (standard tokens, untrimmed) and repeated rows of raw races."""
     raw = read_raw(spark, source_dir, "races")
@@ -192,9 +181,16 @@ def profile_all_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild and publish the warehouse from the raw tables; report each table's row count."""
     wh = ensure_warehouse(spark, source_dir, rebuild=True)
+    register(wh)
     return row_counts(wh)
 
 
+def open_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Make a published warehouse readable by name in SQL, in a session that doesn't know it; count each object's rows."""
+    register(ensure_warehouse(spark, source_dir))
+    return object_counts(spark)
+
+
 def _table(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         return ensure_warehouse(spark, source_dir).table(name)
@@ -453,7 +449,7 @@ def eda_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     Outputs go to ``<build>/_reports/<name>`` and are replaced on a rerun; returns each report's
     row count read back from what was written.
     """
-    from racemart.plans.warehouse import _parallel
+    from racemart.plans.warehouse import run_together
 
     wh = ensure_warehouse(spark, source_dir)
     out = f"{wh.path}/_reports"
@@ -463,7 +459,7 @@ def eda_report_run(spark: SparkSession, source_dir: str) -> DataFrame:
     write_table(R.spearman_by_race(V.ranking_dataset(wh.tables())), f"{out}/spearman_by_race", wh.fmt)
     by_race = spark.read.format(wh.fmt).load(f"{out}/spearman_by_race")
     tables = report_tables(e, by_race)
-    _parallel({name: (lambda n=name: write_table(tables[n], f"{out}/{n}", wh.fmt))
+    run_together({name: (lambda n=name: write_table(tables[n], f"{out}/{n}", wh.fmt))
                for name in tables if name != "spearman_by_race"})
     lines = R.summary_lines(R.overview(e), R.key_column_nulls(e), R.spearman_summary(by_race))
     lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(f"{out}/summary_text")

@@ -51,7 +51,6 @@ from racemart.schemas import (
     FACT_QUALIFYING,
     FACT_RACE_RESULTS,
     RESULT_FLAGS,
-    SPECS,
     WAREHOUSE_TABLES,
 )
 from racemart.sources.raw import ORDINAL, RAW_TABLES, read_raw
@@ -60,6 +59,8 @@ from racemart.sources.sinks import write_csv, write_table
 DATE_START = "1950-01-01"
 DATE_END = "2024-12-31"
 CURRENT = "_current"
+#: Catalog namespace under which tables and views are registered.
+NAMESPACE = "racemart_dw"
 
 
 def _pick(df: DataFrame, name: str, type_name: str = "string") -> Column:
@@ -271,6 +272,7 @@ class Warehouse:
     root: str
     build: str
     fmt: str = "parquet"
+    namespace: str = NAMESPACE
 
     @property
     def path(self) -> str:
@@ -285,6 +287,12 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {s.name: self.table(s.name) for s in WAREHOUSE_TABLES}
 
+    def refresh(self) -> None:
+        """Make rows appended to the folders visible under the tables' registered names."""
+        for spec in WAREHOUSE_TABLES:
+            if self.spark.catalog.tableExists(f"{self.namespace}.{spec.name}"):
+                self.spark.catalog.refreshTable(f"{self.namespace}.{spec.name}")
+
 
 def open_warehouse(spark: SparkSession, root: str, fmt: str = "parquet") -> Warehouse | None:
     """The published build under ``root``, or None when nothing was published there."""
@@ -326,7 +334,7 @@ def cleaned_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet", n
     return {n: clean_table(n, read_raw(spark, source_dir, n, fmt, with_ordinal=True)) for n in names}
 
 
-def _parallel(tasks: dict, workers: int = 4) -> dict:
+def run_together(tasks: dict, workers: int = 4) -> dict:
     """Run independent Spark jobs from driver threads; single-task jobs then share the cores."""
     with ThreadPoolExecutor(max_workers=workers) as pool:
         futures = {k: pool.submit(fn) for k, fn in tasks.items()}
@@ -336,7 +344,7 @@ def _parallel(tasks: dict, workers: int = 4) -> dict:
 def write_clean_outputs(cleaned: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each cleaned table as ``<name>_clean`` CSV with a header, replacing earlier output."""
     paths = {name: f"{out_dir}/{name}_clean" for name in cleaned}
-    _parallel({name: (lambda n=name: write_csv(cleaned[n].drop(ORDINAL), paths[n])) for name in cleaned})
+    run_together({name: (lambda n=name: write_csv(cleaned[n].drop(ORDINAL), paths[n])) for name in cleaned})
     return paths
 
 
@@ -348,7 +356,7 @@ def load_dimensions(wh: Warehouse, cleaned: dict[str, DataFrame]) -> dict[str, D
         write_table(cast_to_spec(DIM_DATE, loaded_rows(staged_candidates(wh, "dim_date"))), wh.table_path("dim_date"), wh.fmt)
         return wh.table("dim_date")
 
-    dims = _parallel({
+    dims = run_together({
         "dim_date": load_dates,
         "dim_circuit": lambda: load_table(wh, DIM_CIRCUIT, circuit_candidates(cleaned["circuits"])),
         "dim_driver": lambda: load_table(wh, DIM_DRIVER, driver_candidates(cleaned["drivers"])),
@@ -362,7 +370,7 @@ def load_dimensions(wh: Warehouse, cleaned: dict[str, DataFrame]) -> dict[str, D
 
 
 def load_facts(wh: Warehouse, cleaned: dict[str, DataFrame], dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return _parallel({
+    return run_together({
         "fact_race_results": lambda: load_table(wh, FACT_RACE_RESULTS, result_candidates(cleaned["results"], dims)),
         "fact_qualifying": lambda: load_table(wh, FACT_QUALIFYING, qualifying_candidates(cleaned["qualifying"], dims)),
         "fact_pit_stops": lambda: load_table(wh, FACT_PIT_STOPS, pit_stop_candidates(cleaned["pit_stops"], dims)),
@@ -424,7 +432,7 @@ def build_from_cleaned(spark: SparkSession, cleaned: dict[str, DataFrame], root:
         dims = load_dimensions(wh, cleaned)
         load_facts(wh, cleaned, dims)
         clean_done.result()
-    _parallel({
+    run_together({
         "checks": lambda: write_table(constraint_report(wh), f"{wh.path}/_rule_counts", fmt),
         "rejects": lambda: write_table(rejects_report(wh), f"{wh.path}/_rejects", fmt),
     })
@@ -469,8 +477,5 @@ def append_batch(wh: Warehouse, cleaned: dict[str, DataFrame]) -> dict[str, Data
     stops = pit_stop_candidates(cleaned["pit_stops"], dims).join(
         dims["fact_pit_stops"].select(*stop_key), stop_key, "left_anti")
     added["fact_pit_stops"] = append(FACT_PIT_STOPS, stops, None)
+    wh.refresh()
     return added
-
-
-def table_spec(name: str) -> TableSpec:
-    return SPECS[name]

@@ -12,6 +12,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racemart.sources.sinks import read_csv
+
 # The raw tables of one export, by table name.
 RAW_TABLES = (
     "circuits", "constructors", "drivers", "status_codes", "seasons",
@@ -42,9 +44,13 @@ def read_raw(
     the export: a bigint (file rank, row index) for Parquet, a struct (file path, block start,
     position within the split) for CSV.
     """
-    path = table_path(source_dir, name, fmt)
+    return read_table(spark, table_path(source_dir, name, fmt), fmt, with_ordinal, as_text)
+
+
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", with_ordinal: bool = False, as_text: bool = False) -> DataFrame:
+    """``read_raw`` for a table at any path. CSV cells may hold line breaks, so each CSV file is read by one task."""
     if fmt == "csv":
-        df = spark.read.csv(path, header=True, escape='"', inferSchema=False)
+        df = read_csv(spark, path)
     else:
         df = spark.read.format(fmt).load(path)
     cols = [F.col(f"`{c}`").cast("string").alias(c) if as_text else F.col(f"`{c}`") for c in df.columns]
@@ -82,12 +88,20 @@ def _with_parquet_ordinal(spark: SparkSession, df: DataFrame, cols: list) -> Dat
     return joined.select(*[F.col(f"`{c}`") for c in df.columns], ordinal.alias(ORDINAL))
 
 
-def read_raw_tables(
-    spark: SparkSession,
-    source_dir: str,
-    names=RAW_TABLES,
-    fmt: str = "parquet",
-    with_ordinal: bool = False,
-    as_text: bool = False,
-) -> dict[str, DataFrame]:
-    return {n: read_raw(spark, source_dir, n, fmt, with_ordinal, as_text) for n in names}
+def csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Every CSV file in a folder, or folder of part files named like one: path by lower-cased name without the ending.
+
+    The listing comes from the file system that the path names, local or not. Hidden and other files are passed
+    over. Two names that differ only in case raise an error.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    entries = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    paths = sorted((e.getPath().getName(), e.getPath().toString()) for e in entries)
+    found: dict[str, str] = {}
+    for name, path in paths:
+        if name.lower().endswith(".csv") and name[0] not in "._":
+            stem = name[:-4].lower()
+            if stem in found:
+                raise ValueError(f"{found[stem]} and {path} name the same table")
+            found[stem] = path
+    return found
