@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racemart.plans import derived as D
 from racemart.plans import reports as R
 from racemart.plans import views as V
 from racemart.plans.catalog import object_counts, register
@@ -257,6 +258,18 @@ def enriched_results(spark, source_dir):
     return entries(spark, source_dir)
 
 
+def driver_form(spark, source_dir):
+    return D.driver_form(_tables(spark, source_dir))
+
+
+def championship_progress(spark, source_dir):
+    return D.championship_progress(_tables(spark, source_dir))
+
+
+def circuit_profile(spark, source_dir):
+    return D.circuit_profile(_tables(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reports over entries
 
 

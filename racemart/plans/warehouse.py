@@ -446,7 +446,8 @@ def append_batch(wh: Warehouse, cleaned: dict[str, DataFrame]) -> dict[str, Data
     New rows go through the same candidates and rules as a full load. Ids already loaded
     break uniqueness (so a repeated or restarted append adds nothing), pit stops already
     present for the same race, driver and stop are skipped, and surrogate keys continue from
-    each table's stored maximum in the order of the new natural ids. Returns the appended rows.
+    each table's stored maximum in the order of the new natural ids. Returns the appended rows, which
+    also stay in a log folder of their own, written before the table is touched.
     """
     spark = wh.spark
     token = uuid.uuid4().hex[:12]

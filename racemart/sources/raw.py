@@ -12,6 +12,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racemart.sources.files import entries
 from racemart.sources.sinks import read_csv
 
 # The raw tables of one export, by table name.
@@ -91,14 +92,10 @@ def _with_parquet_ordinal(spark: SparkSession, df: DataFrame, cols: list) -> Dat
 def csv_tables(spark: SparkSession, folder: str) -> dict[str, str]:
     """Every CSV file in a folder, or folder of part files named like one: path by lower-cased name without the ending.
 
-    The listing comes from the file system that the path names, local or not. Hidden and other files are passed
-    over. Two names that differ only in case raise an error.
+    Hidden and other files are passed over. Two names that differ only in case raise an error.
     """
-    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    entries = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
-    paths = sorted((e.getPath().getName(), e.getPath().toString()) for e in entries)
     found: dict[str, str] = {}
-    for name, path in paths:
+    for name, path in entries(spark, folder):
         if name.lower().endswith(".csv") and name[0] not in "._":
             stem = name[:-4].lower()
             if stem in found:
