@@ -20,6 +20,7 @@ from racemart.plans import views as V
 from racemart.plans.catalog import object_counts, register
 from racemart.plans.cleaning import clean_table
 from racemart.plans.csv_folder import clean_folder, describe_cells
+from racemart.plans.pace import stint_pace
 from racemart.plans.warehouse import (
     NAMESPACE,
     Warehouse,
@@ -31,6 +32,7 @@ from racemart.plans.warehouse import (
     write_clean_outputs,
 )
 from racemart.operators.cleaning import profile_columns
+from racemart.operators.effects import two_way_effects
 from racemart.functions.text import STANDARD_MISSING_TOKENS, MISSING_TOKENS
 from racemart.sources.raw import RAW_TABLES, WAREHOUSE_SOURCES, read_raw
 from racemart.sources.sinks import read_csv, write_table
@@ -270,6 +272,19 @@ def circuit_profile(spark, source_dir):
     return D.circuit_profile(_tables(spark, source_dir))
 
 
+def driver_team_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expected finish of every driver in an average car, and of every team's season with an average driver."""
+    t = _tables(spark, source_dir)
+    finishes = t["fact_race_results"].where("finish_position IS NOT NULL").join(t["dim_race"].select("race_key", "year"), "race_key")
+    return two_way_effects(finishes, ["driver_key"], ["constructor_key", "year"], "finish_position").select(
+        "driver_key", "constructor_key", "year", F.col("n").alias("entries"),
+        (F.col("mean") + F.col("left_effect")).alias("driver_finish"), (F.col("mean") + F.col("right_effect")).alias("team_finish"))
+
+
+def lap_time_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stint_pace(clean_lap_times(spark, source_dir), clean_pit_stops(spark, source_dir))
+
+
 # ---------------------------------------------------------------- reports over entries
 
 
@@ -411,6 +426,13 @@ def podium_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.score_podium_model(fitted, e).select("result_id", "race_key", "year", "podium_probability")
 
 
+def podium_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four kinds of podium model and the plain grid order, scored on the same 2022-2024 entries."""
+    from racemart.plans import model as M
+
+    return M.compare_podium_models(entries(spark, source_dir))
+
+
 def podium_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """ROC-AUC, F-score and mean per-race Spearman of the classifier beside the grid baseline."""
     from racemart.plans import model as M

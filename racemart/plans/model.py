@@ -1,5 +1,7 @@
 """Podium classifier: trained on earlier seasons, scored on later ones, from pre-race facts only.
 
+``compare_podium_models`` sets it beside tree ensembles, a support vector machine and the grid order.
+
 Features are known before the start: grid slot (pit-lane and unknown starts last), qualifying
 position and gap to the race's best qualifying time, and the driver's and team's podium rate
 over earlier seasons. The model is MLlib logistic regression, trained and scored as
@@ -9,7 +11,7 @@ distributed DataFrame jobs; the fitted pipeline is saved for later scoring.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from racemart.operators.stats import spearman_by_group
+from racemart.sources.saved import saved
 
 FEATURES = ["grid_slot", "pit_lane_start", "quali_slot", "quali_gap_s", "driver_prior_rate", "team_prior_rate",
             "driver_prior_entries"]
@@ -108,3 +111,40 @@ def evaluate_podium_model(scored: DataFrame) -> DataFrame:
     row = (c["test_rows"], _auc(s, "podium_probability"), f_score, mean_rho, _auc(s, "baseline"))
     return spark.createDataFrame(
         [row], "test_rows bigint, auc double, f_score double, mean_race_spearman double, baseline_auc double")
+
+
+def classifiers() -> dict:
+    """The models to compare, each with the output column that ranks entries."""
+    common = {"featuresCol": "features", "labelCol": "label"}
+    return {
+        "logistic_regression": (LogisticRegression(maxIter=50, regParam=0.001, **common), "probability"),
+        "random_forest": (RandomForestClassifier(numTrees=60, maxDepth=7, seed=11, **common), "probability"),
+        "support_vector_machine": (LinearSVC(maxIter=50, regParam=0.001, **common), "rawPrediction"),
+        "boosted_trees": (GBTClassifier(maxIter=25, maxDepth=4, seed=11, **common), "probability"),
+    }
+
+
+def compare_podium_models(entries: DataFrame, last_train_year: int = 2021, last_test_year: int = 2024) -> DataFrame:
+    """One row per model and one for the grid order: test rows, ROC-AUC, F-score of its yes or no, mean per-race Spearman.
+
+    All models learn from the same entries up to ``last_train_year`` and score the same ones after it. A figure
+    that is undefined, such as the AUC of test rows without a podium, is null.
+    """
+    ready = saved(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(features(entries)).select(
+        "year", "race_key", "label", "finish_position", "grid_position", "features"))
+    train = ready.where(F.col("year") <= last_train_year)
+    test = ready.where((F.col("year") > last_train_year) & (F.col("year") <= last_test_year))
+    grid = F.col("grid_position").cast("double")
+    kept = ["race_key", "label", "finish_position"]
+    scored = {"grid_only": test.select(*kept, F.when(grid > 0, -grid).otherwise(-1e9).alias("score"), F.coalesce(grid.between(1, 3), F.lit(False)).alias("yes"))}
+    for name, (classifier, column) in classifiers().items():
+        scored[name] = saved(classifier.fit(train).transform(test).select(
+            *kept, vector_to_array(F.col(column))[1].alias("score"), (F.col("prediction") == 1).alias("yes")))
+    rows = []
+    for name, found in scored.items():  # five models; each figure is one number
+        n, hits, said, podiums = found.agg(
+            F.count("*"), F.count_if(F.col("yes") & (F.col("label") == 1)), F.count_if("yes"), F.count_if(F.col("label") == 1)).first()
+        classified = found.where("finish_position IS NOT NULL").withColumn("placed", -F.col("score"))
+        rho = spearman_by_group(classified, ["race_key"], "placed", "finish_position", min_rows=5).agg(F.avg("spearman")).first()[0]
+        rows.append((name, n, _auc(found, "score"), 2 * hits / (said + podiums) if hits else 0.0, rho))
+    return entries.sparkSession.createDataFrame(rows, "model string, test_rows bigint, auc double, f_score double, mean_race_spearman double")
