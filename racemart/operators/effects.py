@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from racemart.sources.saved import saved
 
 
-def two_way_effects(rows: DataFrame, left: list[str], right: list[str], value: str, tolerance: float = 1e-8, max_rounds: int = 500) -> DataFrame:
+def two_way_effects(rows: DataFrame, left: list[str], right: list[str], value: str, tolerance: float = 1e-6, max_rounds: int = 500) -> DataFrame:
     """Fit ``value`` as ``mean + left effect + right effect`` by least squares, each squared effect penalised once.
 
     One row per pair of keys that occur together: the keys, ``n`` rows, ``mean``, ``left_effect``, ``right_effect``.
@@ -47,9 +47,10 @@ def two_way_effects(rows: DataFrame, left: list[str], right: list[str], value: s
         held = pairs.join(state.select(*right, "p"), right)
         q = (F.col("n") + 1) * F.col("p") - F.col("pulled") - along / weight * F.col("g")
         state = saved(state.join(pulled(F.col("n") * F.col("p"), held), right).select(*right, "n", "g", "x", "r", "p", q.alias("q")))
-        step, rq, qq, gr, gq = state.agg(
-            F.sum(F.col("p") * F.col("q")), dot("r", "q"), dot("q", "q"), dot("g", "r"), dot("g", "q")).first()
-        step = error / step
+        # The error is read anew each round: carried on, its rounding would outgrow it.
+        error, pq, rq, qq, gr, gq = state.agg(
+            dot("r", "r"), F.sum(F.col("p") * F.col("q")), dot("r", "q"), dot("q", "q"), dot("g", "r"), dot("g", "q")).first()
+        step = error / pq
         before, error = error, max(error - 2 * step * rq + step**2 * qq, 0.0)
         turn = error / before
         left_over = F.col("r") - step * F.col("q")

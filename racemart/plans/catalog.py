@@ -9,7 +9,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from racemart.plans.warehouse import NAMESPACE, Warehouse
 from racemart.schemas import WAREHOUSE_TABLES
@@ -71,10 +70,9 @@ SELECT r.year, r.race_name, c.circuit_name, d.full_name AS driver_name, k.constr
 
 def _location(spark: SparkSession, name: str) -> str | None:
     """The folder of a registered table, or None if the catalog doesn't know the name."""
-    try:
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    except AnalysisException:
+    if not spark.catalog.tableExists(name):
         return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"] if rows else None
 
 

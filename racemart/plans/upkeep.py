@@ -14,7 +14,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from racemart.plans import derived, reports, views
 from racemart.plans.warehouse import Warehouse, append_batch, run_together
@@ -54,10 +53,8 @@ def _logs(wh: Warehouse) -> set[str]:
 
 
 def _applied(wh: Warehouse, name: str) -> set[str]:
-    try:
-        return {row[0] for row in wh.spark.read.text(f"{_path(wh, name)}-applied").collect()}
-    except AnalysisException:  # no marker: nothing counts as applied
-        return set()
+    marker = f"{_path(wh, name)}-applied"
+    return {row[0] for row in wh.spark.read.text(marker).collect()} if entries(wh.spark, marker) else set()
 
 
 def _replace(wh: Warehouse, name: str, parts: list[int] | None, logs: set[str]) -> None:
@@ -75,12 +72,8 @@ def _replace(wh: Warehouse, name: str, parts: list[int] | None, logs: set[str])
 
 def _touched(wh: Warehouse, name: str, logs: set[str]) -> list[int]:
     """Parts of a table with rows in any of the logs: seasons, circuits or shares of drivers, so never many."""
-    rows = []
-    for fact in ("fact_race_results", "fact_qualifying", "fact_pit_stops"):
-        try:
-            rows.append(wh.spark.read.format(wh.fmt).load(f"{wh.path}/_appended/{{{','.join(sorted(logs))}}}/{fact}").select("race_key", "driver_key"))
-        except AnalysisException:  # an append that stopped before it came to this table
-            continue
+    paths = [(fact, path) for log in logs for fact, path in entries(wh.spark, f"{wh.path}/_appended/{log}") if fact.startswith("fact_")]
+    rows = [wh.spark.read.schema(wh.table(fact).schema).format(wh.fmt).load(path).select("race_key", "driver_key") for fact, path in paths]
     if not rows:
         return []
     races = wh.table("dim_race").select("race_key", "year", "circuit_key").join(wh.table("dim_circuit").select("circuit_key", "circuit_id"), "circuit_key", "left")

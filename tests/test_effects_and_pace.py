@@ -15,7 +15,7 @@ def test_effects_equal_the_exact_solution(spark):
     rows = [(int(min(random.integers(0, 30), random.integers(0, 30))), int(random.integers(0, 12)), 2000 + int(random.integers(0, 3)), float(random.integers(1, 20))) for _ in range(600)]
     rows += [(0, i % 12, 2000, 1.0) for i in range(300)] + [(99, 77, 1999, 20.0)]  # one very frequent driver, and one who meets no other
     odd = [(None, 1, 2000, 3.0), (1, 1, 2000, None)]
-    found = two_way_effects(spark.createDataFrame(rows + odd, "d int, t int, y int, v double"), ["d"], ["t", "y"], "v").collect()
+    found = two_way_effects(spark.createDataFrame(rows + odd, "d int, t int, y int, v double"), ["d"], ["t", "y"], "v", tolerance=1e-9).collect()
     drivers, teams = sorted({r[0] for r in rows}), sorted({r[1:3] for r in rows})
     design = np.zeros((len(rows) + len(drivers) + len(teams), 1 + len(drivers) + len(teams)))
     for i, (d, t, y, _) in enumerate(rows):
