@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -155,10 +155,16 @@ def profile_columns(
 def sample_n(df: DataFrame, n: int, seed: int, tie_cols: list[str] | None = None) -> DataFrame:
     """A seeded sample of up to ``n`` rows without replacement.
 
-    Each row gets a pseudo-random rank from a hash of the seed and its own values; the ``n``
-    lowest are kept. ``orderBy().limit()`` plans as a per-partition top-n plus a merge of
-    ``n`` rows per partition, so nothing but the sample reaches one task.
+    Each row gets a pseudo-random rank from a hash of the seed and its own values; the ``n`` lowest are
+    kept. Ranks are first counted in some hundred size classes, a tenth wide each, and rows above the class that
+    holds the last one wanted are left out. So little more than the sample is sorted, however large the table.
     """
     cols = tie_cols or df.columns
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    return df.withColumn("_h", h).orderBy("_h", *cols).limit(n).drop("_h")
+    ranked = df.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
+    share = F.greatest(F.col("_h") / 2.0**64 + 0.5, F.lit(2.0**-64))
+    ranked = ranked.withColumn("_size", F.floor(F.log2(share) * 8).cast("int"))
+    before = Window.orderBy("_size").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranked.groupBy("_size").agg(F.count("*").alias("_n")).select("_size", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    # 513 classes at most
+    wanted = F.broadcast(sizes.where(F.col("_before") < n).select("_size"))
+    return ranked.join(wanted, "_size", "left_semi").orderBy("_h", *cols).limit(n).drop("_h", "_size")

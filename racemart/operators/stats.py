@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from racemart.operators.keys import with_dense_key
 
+#: Tasks that the rows of one group are dealt to before its range is attached.
+SALTS = 64
+
 
 def rate_pct(flag: Column) -> Column:
     """100 x the share of true among non-NULL flags; NULL when there are none."""
@@ -131,9 +134,11 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int, group_cols: list
     guess = F.least(F.greatest(F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(1)), F.lit(bins))
     down = F.when(F.col("_v") < edge(guess), guess - 1).otherwise(guess)
     up = F.when((down < bins) & (F.col("_v") >= edge(down + 1)), down + 1).otherwise(down)
-    # one row of (lo, width) per group, joined back on the group key
+    # A few groups may hold all rows, so each is dealt to many tasks and its range goes to all of them.
+    spread = vals.withColumn("_salt", F.pmod(F.xxhash64("_v"), F.lit(SALTS)).cast("int"))
+    salted = ranges.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     binned = (
-        vals.join(ranges, keys).select(*keys, up.alias("bin")).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
+        spread.groupBy(*keys, "_salt", "_v").agg(F.count("*").alias("_c")).join(salted, [*keys, "_salt"]).select(*keys, up.alias("bin"), "_c").groupBy(*keys, "bin").agg(F.sum("_c").alias("n"))
     )
     grid = ranges.select(*keys, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = grid.join(binned, [*keys, "bin"], "left").select(
@@ -170,7 +175,7 @@ def exact_median(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
 
     Rows are range-partitioned on (group, value) and numbered with a global dense rank, so a
     group of any size is spread over many tasks; each group's start rank and count come from
-    a grouped aggregation, and only the one or two middle rows per group are averaged.
+    a grouped aggregation, which gives the ranks of its one or two middle rows. Only those are looked up.
     """
     keys = list(group_cols) or ["_all"]
     vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).alias("_v"))
@@ -178,9 +183,9 @@ def exact_median(df: DataFrame, value: str, group_cols: list[str]) -> DataFrame:
         vals = vals.withColumn("_all", F.lit(0))
     ranked = with_dense_key(vals, [*keys, "_v"], "_rank")
     bounds = ranked.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    pos = F.col("_rank") - F.col("_first") + 1
-    middle = ranked.join(bounds, keys)
-    middle = middle.where((pos == F.floor((F.col("_n") + 1) / 2)) | (pos == F.floor(F.col("_n") / 2) + 1))
+    half = lambda n: F.col("_first") + F.floor(n / 2)
+    wanted = bounds.select(*keys, F.explode(F.array_distinct(F.array(half(F.col("_n") - 1), half(F.col("_n"))))).alias("_rank"))
+    middle = ranked.select("_rank", "_v").join(wanted, "_rank")
     return middle.groupBy(*keys).agg(F.avg("_v").alias("median")).select(*group_cols, "median")
 
 
