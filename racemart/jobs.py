@@ -20,13 +20,16 @@ from racemart.plans import views as V
 from racemart.plans.catalog import object_counts, register
 from racemart.plans.cleaning import clean_table
 from racemart.plans.csv_folder import clean_folder, describe_cells
-from racemart.plans.pace import stint_pace
+from racemart.plans.comparisons import dashboard_figures as _dashboard_figures, teammate_duels as _teammate_duels
+from racemart.plans.missing import missing_results as _missing_results
+from racemart.plans.pace import race_trace as _race_trace, stint_pace
 from racemart.plans.warehouse import (
     NAMESPACE,
     Warehouse,
     build_warehouse as _build,
     cleaned_tables,
     constraint_report,
+    load_lap_times,
     open_warehouse as _open,
     row_counts,
     write_clean_outputs,
@@ -212,6 +215,21 @@ fact_qualifying = _table("fact_qualifying")
 fact_pit_stops = _table("fact_pit_stops")
 
 
+def fact_lap_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The lap-time fact table of the published warehouse, loaded on first use."""
+    wh = ensure_warehouse(spark, source_dir)
+    # The rejected rows are written last, so they tell whether an earlier load was complete.
+    if _complete(spark, f"{wh.path}/_rejects_laps"):
+        return wh.table("fact_lap_times")
+    return load_lap_times(wh, clean_lap_times(spark, source_dir))
+
+
+def missing_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why results of the raw export are absent from the reports: the file and row at fault, with the reason."""
+    names = ["results", "races", "drivers", "constructors", "status_codes", "circuits"]
+    return _missing_results(cleaned_tables(spark, source_dir, names=names), _tables(spark, source_dir))
+
+
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
     return constraint_report(ensure_warehouse(spark, source_dir))
 
@@ -285,6 +303,20 @@ def lap_time_pace(spark: SparkSession, source_dir: str) -> DataFrame:
     return stint_pace(clean_lap_times(spark, source_dir), clean_pit_stops(spark, source_dir))
 
 
+def race_trace(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _race_trace(clean_lap_times(spark, source_dir))
+
+
+def teammate_duels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _teammate_duels(_tables(spark, source_dir))
+
+
+def dashboard_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Figures for every choice of season, driver and team, saved as a table for the dashboard to read."""
+    wh = ensure_warehouse(spark, source_dir)
+    return _derived(wh, "dashboard_figures", lambda: _dashboard_figures(wh.tables()))
+
+
 # ---------------------------------------------------------------- reports over entries
 
 
@@ -443,6 +475,20 @@ def podium_model_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.evaluate_podium_model(M.score_podium_model(fitted, e))
 
 
+def podium_factors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each fact known before the start predicts the podium alone."""
+    from racemart.plans import podiums
+
+    return podiums.podium_factors(entries(spark, source_dir))
+
+
+def predicted_podium(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The podium classifier's first three of every 2022-2024 race beside the actual podium."""
+    from racemart.plans import podiums
+
+    return podiums.predicted_podium(podium_model(spark, source_dir), _tables(spark, source_dir))
+
+
 # ---------------------------------------------------------------- end-to-end report run
 
 

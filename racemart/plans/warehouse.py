@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,7 @@ from racemart.schemas import (
     DIM_DRIVER,
     DIM_RACE,
     DIM_STATUS,
+    FACT_LAP_TIMES,
     FACT_PIT_STOPS,
     FACT_QUALIFYING,
     FACT_RACE_RESULTS,
@@ -227,12 +228,26 @@ def pit_stop_candidates(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     )
 
 
+def lap_time_candidates(clean: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    joined = (
+        clean.join(_race_lookup(dims["dim_race"]), "raceid", "left")
+        .join(_driver_lookup(dims["dim_driver"]), "driverid", "left")
+    )
+    return joined.select(
+        "race_key", "driver_key", "date_key",
+        F.col("lap").alias("lap_number"),
+        F.col("position").alias("lap_position"),
+        _decimal_of_double(F.col("lap_time_s"), 4).alias("lap_time_s"),
+        F.col("milliseconds").alias("lap_time_ms"),
+    )
+
+
 # ---------------------------------------------------------------- finishing
 
 
-def keyed(spec: TableSpec, loaded: DataFrame, order_cols: list[str], start: int | Column = 0) -> DataFrame:
-    """Loaded rows with the dense surrogate key, projected to the declared types."""
-    out = cast_to_spec(spec, with_dense_key(loaded, order_cols, spec.key, start=start))
+def declared(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Rows that have their surrogate key, projected to the declared types, with the columns that follow from others."""
+    out = cast_to_spec(spec, rows)
     if spec.name == FACT_RACE_RESULTS.name:
         out = out.withColumns(outcome_flags(F.col("finish_position"), F.col("points")))
     if spec.name == FACT_QUALIFYING.name:
@@ -243,6 +258,11 @@ def keyed(spec: TableSpec, loaded: DataFrame, order_cols: list[str], start: int
     return out
 
 
+def keyed(spec: TableSpec, loaded: DataFrame, order_cols: list[str], start: int | Column = 0) -> DataFrame:
+    """Loaded rows with the dense surrogate key, projected to the declared types."""
+    return declared(spec, with_dense_key(loaded, order_cols, spec.key, start=start))
+
+
 KEY_ORDER = {
     "dim_circuit": ["circuit_id"],
     "dim_driver": ["driver_id"],
@@ -253,6 +273,7 @@ KEY_ORDER = {
     "fact_qualifying": ["qualify_id"],
     "fact_pit_stops": ["race_key", "driver_key", "stop_number", "lap_number", "pit_time_of_day",
                        "pit_duration_ms", "pit_duration_s"],
+    "fact_lap_times": ["race_key", "driver_key", "lap_number"],
 }
 
 
@@ -266,20 +287,24 @@ def checked_candidates(spec: TableSpec, candidates: DataFrame, existing_keys: Da
 
 @dataclass
 class Warehouse:
-    """A published warehouse: ``root/<build>/<table>`` folders and a marker naming the build."""
+    """A published warehouse: ``root/<build>/<table>`` folders and a marker naming the build.
+
+    ``moved`` names the folders of tables that were replaced since the build; the marker lists them, too.
+    """
 
     spark: SparkSession
     root: str
     build: str
     fmt: str = "parquet"
     namespace: str = NAMESPACE
+    moved: dict[str, str] = field(default_factory=dict)
 
     @property
     def path(self) -> str:
         return f"{self.root}/{self.build}"
 
     def table_path(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        return f"{self.path}/{self.moved.get(name, name)}"
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.table_path(name))
@@ -297,16 +322,18 @@ class Warehouse:
 def open_warehouse(spark: SparkSession, root: str, fmt: str = "parquet") -> Warehouse | None:
     """The published build under ``root``, or None when nothing was published there."""
     try:
-        rows = spark.read.text(f"{root}/{CURRENT}").collect()
+        lines = [row[0].strip() for row in spark.read.text(f"{root}/{CURRENT}").collect()]
     except AnalysisException:
         return None
-    if not rows:
+    builds = [line for line in lines if "=" not in line]
+    if not builds:
         return None
-    return Warehouse(spark, root, rows[0][0].strip(), fmt)
+    return Warehouse(spark, root, builds[0], fmt, moved=dict(line.split("=") for line in lines if "=" in line))
 
 
-def publish(spark: SparkSession, root: str, build: str) -> None:
-    spark.createDataFrame([(build,)], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/{CURRENT}")
+def publish(spark: SparkSession, root: str, build: str, moved: dict[str, str] | None = None) -> None:
+    lines = [build, *(f"{name}={folder}" for name, folder in (moved or {}).items())]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("overwrite").text(f"{root}/{CURRENT}")
 
 
 def load_table(
@@ -480,3 +507,10 @@ def append_batch(wh: Warehouse, cleaned: dict[str, DataFrame]) -> dict[str, Data
     added["fact_pit_stops"] = append(FACT_PIT_STOPS, stops, None)
     wh.refresh()
     return added
+
+
+def load_lap_times(wh: Warehouse, cleaned: DataFrame) -> DataFrame:
+    """Load cleaned lap times into a further fact table of a published warehouse; rows that break a rule are set aside."""
+    laps = load_table(wh, FACT_LAP_TIMES, lap_time_candidates(cleaned, wh.tables()))
+    write_table(rejected_rows(staged_candidates(wh, FACT_LAP_TIMES.name), FACT_LAP_TIMES.name), f"{wh.path}/_rejects_laps", wh.fmt)
+    return laps

@@ -102,6 +102,15 @@ FACT_PIT_STOPS = TableSpec(
     key="pitstop_key",
 )
 
+#: Loaded on demand, beside the tables of a build.
+FACT_LAP_TIMES = TableSpec(
+    "fact_lap_times",
+    (("laptime_key", "bigint"), ("race_key", "bigint"), ("driver_key", "bigint"), ("date_key", "bigint"),
+     ("lap_number", "smallint"), ("lap_position", "smallint"), ("lap_time_s", "decimal(10,4)"), ("lap_time_ms", "bigint")),
+    not_null=("race_key", "driver_key", "date_key", "lap_number"),
+    key="laptime_key",
+)
+
 WAREHOUSE_TABLES = (
     DIM_DATE, DIM_CIRCUIT, DIM_DRIVER, DIM_CONSTRUCTOR, DIM_STATUS, DIM_RACE,
     FACT_RACE_RESULTS, FACT_QUALIFYING, FACT_PIT_STOPS,
