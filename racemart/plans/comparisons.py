@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from racemart.plans.views import ENTRY
 
 FILTERS = ["year", "driver_key", "constructor_key"]
-_POINTS = F.coalesce("points", F.lit(0).cast("decimal(5,2)"))
+_POINTS = "SUM(COALESCE(points, 0BD))"
 
 
 def teammate_duels(t: dict[str, DataFrame]) -> DataFrame:
@@ -20,7 +20,7 @@ def teammate_duels(t: dict[str, DataFrame]) -> DataFrame:
     places count for neither. Drivers meet by race and team, so pairs grow with the cars of a team, not with the table.
     """
     car = ["race_key", "constructor_key", "driver_key"]
-    finishes = t["fact_race_results"].groupBy(*car).agg(F.min("finish_position").alias("finish"), F.sum(_POINTS).alias("points"))
+    finishes = t["fact_race_results"].groupBy(*car).agg(F.min("finish_position").alias("finish"), F.expr(_POINTS).alias("points"))
     places = t["fact_qualifying"].groupBy(*car).agg(F.min("quali_position").alias("quali"))
     drivers = finishes.join(places, car, "left")
     side = lambda name: drivers.select("race_key", "constructor_key", *[F.col(c).alias(f"{c}_{name}") for c in ("driver_key", "finish", "quali", "points")])
@@ -47,7 +47,7 @@ def dashboard_figures(t: dict[str, DataFrame]) -> DataFrame:
     choices = [["race_key", "entered", *chosen] for n in range(len(FILTERS) + 1) for chosen in combinations(FILTERS, n)]
     raced = entries.groupingSets(choices, "race_key", "entered", *FILTERS).agg(
         F.count("*").alias("entries"), F.count_if("is_winner").alias("wins"), F.count_if("is_podium").alias("podiums"),
-        F.sum(_POINTS).alias("total_points"), F.min("finish_position").alias("best_result"))
+        F.expr(_POINTS).alias("total_points"), F.min("finish_position").alias("best_result"))
     with_stops = raced.join(stops.withColumnRenamed("driver_key", "entered"), ["race_key", "entered"], "left")
     total = lambda name: F.coalesce(F.sum(name), F.lit(0)).alias(name)
     return with_stops.groupBy(*FILTERS).agg(
