@@ -1,19 +1,22 @@
 """Licence notices in whole texts, found by an exact set-similarity join with notice templates.
 
-Only DataFrame expressions run. Template tokens are ordered by how often they occur in the corpus,
-rarest first. A block of text can hold enough of a template only if it has one of the template's first
-few tokens (prefix filter), has enough template tokens at all (length filter) and still can reach the
-threshold from where the two orders meet (positional filter). Only such pairs are compared in full.
+Every text is read once: it leaves its word count, the places of fixed phrases and, per block of text, the
+set of template words in it. Only these small sets are joined, equal ones once. Their words are ordered by how many blocks hold
+them, rarest first. A block can hold enough of a template only if it has one of the template's first few words
+(prefix filter), has enough template words at all (length filter) and still can reach the threshold from where
+the two orders meet (positional filter). Only such pairs are compared in full.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+from racemart.sources.saved import saved
 
 #: Phrases that count wherever their words stand consecutively, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -35,28 +38,34 @@ TEMPLATES = (
 #: Blocks start at every STEP-th word and hold twice as many, so a notice of up to STEP words is whole in one.
 STEP = 16
 
+#: Lower-cases A to Z and turns all that is not part of a word into spaces. UTF-8 bytes beyond ASCII belong to words.
+FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
-def words(text: Column) -> Column:
-    """Lower-cased runs of letters and digits; a null text has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
+def _reader(vocabulary: frozenset[str], phrases: dict[str, str], fewest: int) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
+    """Reads texts, given as UTF-8: words, phrase places, and the distinct sets of at least ``fewest`` template words in a block."""
+    known = {word.encode(): word for word in vocabulary}
+    wanted = [(phrase.encode().split(), b" " + b" ".join(phrase.encode().split()) + b" ", label) for phrase, label in phrases.items()]
 
-def _places(tokens: Column, phrase: str, label: str) -> Column:
-    """Each start of the phrase's words, in texts that hold them all."""
-    parts = phrase.split()
-    held = F.lit(True)
-    for part in parts:
-        held &= F.array_contains(tokens, part)
-    starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - len(parts), F.lit(0)))
+    def read(text: bytes | None) -> tuple[int, list[dict], list[str]]:
+        words = (text or b"").translate(FOLD).split()
+        joined = b" " + b" ".join(words) + b" "
+        places = []
+        for parts, whole, label in wanted:
+            if whole in joined:
+                places += [{"start": at, "label": label} for at, word in enumerate(words) if word == parts[0] and words[at : at + len(parts)] == parts]
+        spans: dict[int, set[str]] = {}
+        for at, word in enumerate(words):
+            if word in known:
+                spans.setdefault(at // STEP, set()).add(known[word])
+        blocks = {frozenset(spans.get(at, ())) | spans.get(at + 1, set()) for span in spans for at in (span - 1, span) if at >= 0}
+        return len(words), places, [" ".join(sorted(block)) for block in blocks if len(block) >= fewest]
 
-    def stands(at: Column) -> Column:
-        same = F.lit(True)
-        for i, part in enumerate(parts):
-            same &= F.get(tokens, at + i) == part
-        return same
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            yield pd.DataFrame([read(text) for text in texts], columns=["n_words", "places", "blocks"])
 
-    found = F.transform(F.filter(starts, stands), lambda at: F.struct(at.cast("long").alias("start"), F.lit(label).alias("label")))
-    return F.when(held, found).otherwise(F.array().cast("array<struct<start:bigint,label:string>>"))
+    return run
 
 
 def scan_licenses(
@@ -76,48 +85,46 @@ def scan_licenses(
     """
     if long := [text for _, text in templates if len(text.split()) > STEP]:
         raise ValueError(f"templates of more than {STEP} words: {long}")
-    tokens = docs.select(F.col(id_col).alias("id"), words(F.col(text_col)).alias("words"))
     vocabulary = sorted({word for _, text in templates for word in text.split()})
-    seen = tokens.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary)).groupBy("word").count()
+    enough = lambda words: math.ceil(threshold * len(words) - 1e-9)
+    fewest = min((enough(set(text.split())) for _, text in templates), default=1)
+    read = F.pandas_udf(
+        _reader(frozenset(vocabulary), phrases, fewest), "n_words long, places array<struct<start:bigint,label:string>>, blocks array<string>")
+    # Marked as varying, so that Spark keeps it in one projection and calls it once per text.
+    scanned = docs.select(F.col(id_col).alias("id"), read.asNondeterministic()(F.col(text_col).cast("binary")).alias("found"))
+    texts = saved(scanned.select("id", "found.*"))
+    blocks = texts.select("id", F.explode("blocks").alias("words"))
+    sets = saved(blocks.groupBy("words").count().select(F.split("words", " ").alias("block"), "words", "count"))
+    seen = sets.select(F.explode("block").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("count"))
     counts = {row["word"]: row["count"] for row in seen.collect()}  # at most one row per template word
     order = sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
 
     index = []
     for label, text in templates:
         own = sorted(set(text.split()), key=order.index)
-        needed = math.ceil(threshold * len(own) - 1e-9)
+        needed = enough(own)
         index += [(word, at, label, own, needed) for at, word in enumerate(own[: len(own) - needed + 1])]
-    firsts = F.array(*[F.lit(word) for word in sorted({row[0] for row in index})])
-    ordered = F.array(*[F.lit(word) for word in order])
-
-    hits = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda at: F.array_contains(firsts, F.get("words", at)))
-    starts = F.array_distinct(F.flatten(F.transform(hits, lambda at: F.array(
-        (at / STEP).cast("int") * STEP, F.greatest((at / STEP).cast("int") - 1, F.lit(0)) * STEP))))
-    # Intersecting from the ordered list leaves a block's tokens distinct and rarest first.
-    blocks = F.transform(starts, lambda at: F.array_intersect(ordered, F.slice("words", at + 1, 2 * STEP)))
-    held = (
-        tokens.where(F.arrays_overlap("words", firsts))
-        .select("id", F.explode(blocks).alias("block"))
-        .select("id", "block", F.posexplode("block").alias("place", "word"))
-    )
+    # Intersecting from the ordered list leaves a block's words rarest first.
+    ordered = F.array(*[F.lit(word) for word in order]).cast("array<string>")
+    held = sets.select("words", F.array_intersect(ordered, "block").alias("block")).select(
+        "words", "block", F.posexplode("block").alias("place", "word"))
     prefixes = docs.sparkSession.createDataFrame(
         index, "word string, at int, label string, template array<string>, needed int")
     left = F.least(F.size("template") - F.col("at"), F.size("block") - F.col("place"))
     shared = F.size(F.array_intersect("block", "template"))
-    notices = (
+    similar = (
         held.join(F.broadcast(prefixes), "word")  # a few rows per template
         .where(F.size("block") >= F.col("needed"))
         .where(left + F.least("at", "place") >= F.col("needed"))
         .where(shared >= F.col("needed"))
-        .groupBy("id")
+        .groupBy("words")
         .agg(F.collect_set("label").alias("notices"), F.max(shared / F.size("template")).alias("share"))
-        .withColumnRenamed("id", "notice_id")
     )
+    notices = blocks.join(similar, "words").groupBy(F.col("id").alias("notice_id")).agg(
+        F.flatten(F.collect_set("notices")).alias("notices"), F.max("share").alias("share"))
 
-    places = F.concat(*[_places(F.col("words"), phrase, label) for phrase, label in phrases.items()])
-    own = tokens.select("id", F.size("words").cast("long").alias("n_words"), places.alias("places"))
     nothing = F.array().cast("array<string>")
-    return own.join(notices, F.col("id").eqNullSafe(F.col("notice_id")), "left").select(
+    return texts.drop("blocks").join(notices, F.col("id").eqNullSafe(F.col("notice_id")), "left").select(
         F.col("id").alias(id_col), "n_words", "places",
         F.array_sort(F.array_union(F.col("places.label"), F.coalesce("notices", nothing))).alias("labels"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"),

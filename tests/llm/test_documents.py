@@ -49,6 +49,20 @@ def test_licence_phrases_and_reworded_notices(spark):
     assert found[3]["n_words"] == found[4]["n_words"] == 0 and found[3]["score"] == 0
 
 
+def test_licence_scan_reads_each_text_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(text):
+        reads.add(1)
+        return text
+
+    texts = table(spark, [(i, "All rights reserved, released under the MIT license") for i in range(20)])
+    traced = texts.withColumn("text", F.udf(read)("text"))
+    found = scan_licenses(traced).select("doc_id", F.size("places"), F.array_min("places.start"), F.array_join("labels", ","), "score")
+    assert {tuple(row)[1:] for row in found.collect()} == {(1, 0, "mit,reserved", 1.0)}
+    assert reads.value == 20
+
+
 def test_components_are_those_of_a_plain_search(spark):
     random = np.random.default_rng(3)
     links = [tuple(map(int, pair)) for pair in random.integers(0, 120, (90, 2))] + [(i, i + 1) for i in range(200, 230)]
