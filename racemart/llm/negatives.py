@@ -1,18 +1,16 @@
 """Hard negatives by a vertical scan: other-label rows that score close below an anchor's positives.
 
-Rows are packed into blocks that keep one column of numbers per dimension. For each anchor the columns are
-read in descending order of its components' magnitudes, so that scores soon come near their final values.
-What the unread columns can still add lies between the sums of their least and greatest contributions. Rows
-that can't reach a place any more leave the bitmap of candidates, until only exact scores are left.
+Rows are packed into blocks that keep one column of numbers per dimension. For a batch of anchors the columns are
+read in descending order of the anchors' magnitudes, so that scores soon come near their final values. What the
+unread columns can still add lies between the sums of their least and greatest contributions. Rows that can't
+reach a place of any anchor leave the block, until only exact scores are left.
 
-Anchors are packed, too, and every pack meets every block once: the work is a given set of queries against
-all rows. No task holds more than one block, one pack and the few best rows of each anchor.
+Every anchor meets every row: the work is a given set of queries against all rows. Rows and anchors are dealt to a
+grid whose cells hold a bounded number of both, and a cell keeps only the few best rows of each anchor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,90 +20,114 @@ from racemart.llm.vectors import matrix, usable
 from racemart.sources.saved import saved
 
 BLOCK_ROWS, PACK_ROWS = 4096, 1024
-#: Columns read between two looks at the bitmap.
-STEP = 8
-Judge = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-def scan(anchor: np.ndarray, columns: np.ndarray, ranges: np.ndarray, start: np.ndarray, judge: Judge) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and exact scores of the rows that ``judge`` lets through to the end.
-
-    ``ranges`` holds the least and greatest value of each column, ``start`` the scores to begin with (minus
-    infinity bars a row). ``judge`` gets the bounds of all scores left and returns the new bitmap.
-    """
-    order = np.argsort(-np.abs(anchor), kind="stable")
-    ends = np.sort(anchor * ranges, axis=0)[:, order]
-    rest = np.hstack([np.cumsum(ends[:, ::-1], axis=1)[:, ::-1], np.zeros((2, 1))])
-    left, score = np.arange(columns.shape[1]), start
+#: Rows and anchors that meet in one cell of the grid at most, and cells to aim for while blocks are few.
+CELL_ROWS, CELL_ANCHORS, CELLS = 2**18, 2**16, 64
+#: Anchors scanned at once, and columns read between two looks at the rows left.
+BATCH, STEP = 64, 32
+
+
+def scan(anchors: np.ndarray, columns: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, row and exact score of all pairs whose score lies between the anchor's ``least`` and ``most``."""
+    order = np.argsort(-np.abs(anchors).sum(axis=0), kind="stable")
+    anchors = anchors[:, order]
+    ends = np.sort(np.stack([anchors * columns.min(axis=1)[order], anchors * columns.max(axis=1)[order]]), axis=0)
+    left, score = np.arange(columns.shape[1]), np.zeros((len(anchors), columns.shape[1]), columns.dtype)
     for at in range(0, len(order), STEP):
-        read = order[at : at + STEP]
-        score = score + anchor[read] @ (columns[read] if len(left) == columns.shape[1] else columns[np.ix_(read, left)])
-        low, high = rest[:, min(at + STEP, len(order))]
-        bitmap = judge(score + low, score + high)
-        left, score = left[bitmap], score[bitmap]
-    return left, score
-
-
-def _nth_best(scores: np.ndarray, n: int) -> float:
-    return np.partition(scores, len(scores) - n)[len(scores) - n] if len(scores) >= n else -np.inf
+        read = columns[order[at : at + STEP]]
+        score += anchors[:, at : at + STEP] @ (read if len(left) == columns.shape[1] else read[:, left])
+        low, high = ends[:, :, at + STEP :].sum(axis=2)
+        fits = (score >= (least - high)[:, None]) & (score <= (most - low)[:, None])
+        if at + STEP < len(order) and 2 * np.count_nonzero(some := fits.any(axis=0)) < len(left):
+            left, score = left[some], score[:, some]
+    who, row = np.nonzero(fits)
+    return who, left[row], score[who, row]
 
 
-def _among_best(n: int) -> Judge:
-    return lambda low, high: high >= _nth_best(low, n)
+def _best(found: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` best of each place, as columns of place, score and id; ties go to the smaller id."""
+    found = found[:, np.lexsort((found[2], -found[1], found[0]))]
+    starts = np.flatnonzero(np.diff(found[0], prepend=-1))
+    rank = np.arange(found.shape[1]) - np.repeat(starts, np.diff(starts, append=found.shape[1]))
+    return found[:, rank < n]
 
 
-def _in_windows(windows: np.ndarray, n: int) -> Judge:
-    """Rows that may be among the ``n`` best inside one of the windows, each a least and a greatest score."""
-    def judge(low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        bitmap = np.zeros(len(low), bool)
-        for least, most in windows:
-            inside = low[(low >= least) & (high <= most)]
-            bitmap |= (high >= max(least, _nth_best(inside, n))) & (low <= most)
-        return bitmap
+def _search(blocks: list[tuple], anchors: np.ndarray, ids: np.ndarray, label: int, windows: np.ndarray, same: bool, n: int) -> np.ndarray:
+    """The ``n`` best rows in each window of scores of each anchor: place (anchor times windows plus window), score and id.
 
-    return judge
-
-
-def _best(ids: np.ndarray, scores: np.ndarray, n: int) -> Iterator[tuple[int, int]]:
-    first = np.lexsort((ids, -scores))[:n]
-    yield from zip(ids[first].tolist(), scores[first].astype(np.int64).tolist(), strict=True)
-
-
-def _packed(rows: DataFrame, key: str, count: int, width: int, extra: str | None = None) -> DataFrame:
-    """Rows of each key in one: ids and labels as 64-bit integers and the vectors by column, ordered by label."""
+    The anchors share a label; rows must have it, too, or another one. Rows below what a window holds so far are passed over.
+    """
+    width = windows.shape[1]
+    least, most = windows[..., 0].astype(float), windows[..., 1].astype(float)
+    closed = least > most
+    least[closed], most[closed] = np.inf, -np.inf
+    last = np.full(least.shape, np.iinfo(np.int64).max)  # id of the last row held, which decides between equal scores
+    best = np.empty((3, 0), np.int64)
+    for row_ids, labels, columns in blocks:
+        begin, end = np.searchsorted(labels, [label, label + 1])
+        for part in [slice(begin, end)] if same else [slice(0, begin), slice(end, len(labels))]:
+            if part.start == part.stop:
+                continue
+            who, row, score = scan(anchors, columns[:, part], least.min(axis=1), most.max(axis=1))
+            found, score = row_ids[part][row][:, None], score[:, None]
+            beats = (score > least[who]) | (score == least[who]) & (found <= last[who])
+            pair, window = np.nonzero(beats & (score <= most[who]) & (found != ids[who][:, None]))
+            if len(pair):
+                best = _best(np.hstack([best, np.stack([who[pair] * width + window, score[pair, 0].astype(np.int64), found[pair, 0]])]), n)
+                full, held = np.unique(best[0], return_counts=True)
+                ends = (np.cumsum(held) - 1)[held == n]
+                least.flat[full[held == n]], last.flat[full[held == n]] = best[1][ends], best[2][ends]
+    return best
+
+
+def _packed(rows: DataFrame, count: int, width: int, kind: np.dtype, extra: str | None = None) -> DataFrame:
+    """Rows dealt to ``count`` packs: ids and labels as 64-bit integers and the vectors by column, ordered by label."""
     def pack(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["label", "id"])
-        packed = {key: [frame[key].iloc[0]], f"{key}_ids": [frame["id"].to_numpy(np.int64).tobytes()], f"{key}_labels": [frame["label"].to_numpy(np.int64).tobytes()],
-                  f"{key}_columns": [matrix(frame["vector"], width, np.float64).T.tobytes()]}
+        packed = {"pack": [frame["pack"].iloc[0]], "ids": [frame["id"].to_numpy(np.int64).tobytes()], "labels": [frame["label"].to_numpy(np.int64).tobytes()],
+                  "columns": [matrix(frame["vector"], width, kind).T.tobytes()]}
         if extra:
-            packed[f"{key}_{extra}"] = [np.concatenate(frame[extra].to_numpy()).astype(np.int64).tobytes()]
+            packed[extra] = [np.concatenate(frame[extra].to_numpy()).astype(np.int64).tobytes()]
         return pd.DataFrame(packed)
 
     names = ["ids", "labels", "columns", *[extra] * bool(extra)]
-    dealt = rows.withColumn(key, F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
-    return dealt.groupBy(key).applyInPandas(pack, f"{key} int, " + ", ".join(f"{key}_{name} binary" for name in names))
-
-
-def _searched(blocks: DataFrame, packs: DataFrame, count: int, search: Callable, schema: str) -> DataFrame:
-    """What ``search`` finds for each anchor in each block."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [part.split()[0] for part in schema.split(", ")]
-        for frame in frames:
-            for pair in frame.to_dict("records"):
-                ids, labels = (np.frombuffer(pair[f"block_{name}"], np.int64) for name in ("ids", "labels"))
-                columns = np.frombuffer(pair["block_columns"]).reshape(-1, len(ids))
-                ranges = np.stack([columns.min(axis=1), columns.max(axis=1)])
-                anchors = np.frombuffer(pair["pack_ids"], np.int64)
-                vectors = np.frombuffer(pair["pack_columns"]).reshape(-1, len(anchors)).T
-                own = np.frombuffer(pair["pack_labels"], np.int64)
-                spans = zip(np.searchsorted(labels, own).tolist(), np.searchsorted(labels, own, "right").tolist(), strict=True)
-                scores = np.frombuffer(pair.get("pack_scores", b""), np.int64).reshape(len(anchors), -1)
-                found = [(anchor, *row) for anchor, vector, span, score in zip(anchors.tolist(), vectors, spans, scores, strict=True)
-                         for row in search(anchor, vector, ids, columns, ranges, span, score)]
-                yield pd.DataFrame(found, columns=names)
-
-    grid = packs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-    return blocks.join(grid, "block").mapInPandas(run, schema)
+    dealt = rows.withColumn("pack", F.pmod(F.xxhash64("id"), F.lit(count)).cast("int"))
+    return dealt.groupBy("pack").applyInPandas(pack, "pack int, " + ", ".join(f"{name} binary" for name in names))
+
+
+def _searched(blocks: DataFrame, packs: DataFrame, grid: tuple[int, int], kinds: tuple[np.dtype, type], same: bool, n: int, share: tuple[int, int] = (0, 0)) -> DataFrame:
+    """The ``n`` best rows of each anchor per cell of the grid, or those within ``share`` percent of each of its ``scores``."""
+    stored, exact = kinds
+
+    def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, labels = (np.frombuffer(row[name], np.int64) for name in ("ids", "labels"))
+        return ids, labels, np.frombuffer(row["columns"], stored).reshape(-1, len(ids)).astype(exact)
+
+    def run(held: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        rows = [unpacked(row) for row in held.to_dict("records")]
+        for pack in asked.to_dict("records") if rows else []:
+            ids, labels, columns = unpacked(pack)
+            windows = np.tile([-(2**53), 2**53], (len(ids), 1, 1))
+            if "scores" in pack:
+                scores = np.frombuffer(pack["scores"], np.int64).reshape(len(ids), -1)
+                windows = np.stack([-(-share[0] * scores // 100), share[1] * scores // 100], axis=2)
+            starts = np.flatnonzero(np.diff(labels, prepend=labels[0] - 1))
+            for start, end in zip(starts, [*starts[1:], len(ids)], strict=True):
+                for at in range(start, end, BATCH):
+                    own = slice(at, min(at + BATCH, end))
+                    place, score, row = _search(rows, np.ascontiguousarray(columns[:, own].T), ids[own], labels[at], windows[own], same, n)
+                    found.append(pd.DataFrame({"id": ids[own][place // windows.shape[1]], "place": place % windows.shape[1], "found": row, "score": score}))
+        return pd.concat(found) if found else pd.DataFrame({name: np.empty(0, np.int64) for name in ("id", "place", "found", "score")})
+
+    def dealt(frame: DataFrame, own: int) -> DataFrame:
+        """Each pack in one line of the grid, and a copy of it for every cell there."""
+        cell = [F.pmod("pack", F.lit(grid[own])).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(grid[1 - own] - 1)))]
+        keys = [c.alias(name) for c, name in zip(cell, ("across", "down") if own == 0 else ("down", "across"), strict=True)]
+        # Cells are few and cost much, so they get tasks of their own.
+        return frame.select("*", *keys).repartition(2 * grid[0] * grid[1], "across", "down")
+
+    cells = [dealt(frame, own).groupBy("across", "down") for own, frame in enumerate((blocks, packs))]
+    return cells[0].cogroup(cells[1]).applyInPandas(run, "id long, place long, found long, score long")
 
 
 def hard_negatives(
@@ -134,35 +156,23 @@ def hard_negatives(
     if (width or 0) * (largest or 0) ** 2 >= 2**53:
         raise ValueError(f"components up to {largest} are too large for exact scores")
     n_blocks, n_packs = -(-count // BLOCK_ROWS) or 1, -(-asked // PACK_ROWS) or 1
-    blocks = saved(_packed(rows.drop("anchor"), "block", n_blocks, width or 0))
+    grid = max(-(-count // CELL_ROWS), min(n_blocks, CELLS)), -(-asked // CELL_ANCHORS) or 1
+    # Sums of whole numbers are exact in 32-bit floats, too, while they stay below 2**24.
+    kinds = np.min_scalar_type(-(largest or 0) - 1), np.float32 if (width or 0) * (largest or 0) ** 2 < 2**24 else np.float64
+    blocks = saved(_packed(rows.drop("anchor"), n_blocks, width or 0, kinds[0]))
     queries = rows.where("anchor").drop("anchor")
 
-    def nearest(anchor, vector, ids, columns, ranges, span, _):
-        same = slice(*span)
-        left, score = scan(vector, columns[:, same], ranges, np.zeros(span[1] - span[0]), _among_best(positives + 1))  # one may be the anchor
-        found = ids[same][left]
-        yield from _best(found[found != anchor], score[found != anchor], positives)
-
-    def close(anchor, vector, ids, columns, ranges, span, scores):
-        windows = np.stack([-(-low * scores // 100), high * scores // 100], axis=1)
-        start = np.zeros(len(ids))
-        start[slice(*span)] = -np.inf
-        left, score = scan(vector, columns, ranges, start, _in_windows(windows[windows[:, 0] <= windows[:, 1]], negatives))
-        for place, (least, most) in enumerate(windows.tolist()):
-            inside = (score >= least) & (score <= most)
-            yield from ((place, *row) for row in _best(ids[left[inside]], score[inside], negatives))
-
     def first(frame: DataFrame, keys: list[str], n: int) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), "found"))
         return frame.withColumn("rank", place).where(F.col("rank") <= n)
 
-    packs = _packed(queries, "pack", n_packs, width or 0)
-    best = saved(first(_searched(blocks, packs, n_blocks, nearest, "id long, found long, score long"), ["id"], positives))
+    packs = _packed(queries, n_packs, width or 0, kinds[0])
+    best = saved(first(_searched(blocks, packs, grid, kinds, True, positives), ["id"], positives))
     # The scores of an anchor's positives in order; -1, which no negative can match, fills the places of missing ones.
     listed = best.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("rank", "score"))).alias("by_rank")).select(
         "id", F.array(*[F.coalesce(F.try_element_at("by_rank", F.lit(i + 1)), F.lit(-1)).alias(str(i)) for i in range(positives)]).alias("scores"))
-    packs = _packed(queries.join(listed, "id"), "pack", n_packs, width or 0, "scores")
-    found = first(_searched(blocks, packs, n_blocks, close, "id long, place long, found long, score long"), ["id", "place"], negatives)
+    packs = _packed(queries.join(listed, "id"), n_packs, width or 0, kinds[0], "scores")
+    found = first(_searched(blocks, packs, grid, kinds, False, negatives, (low, high)), ["id", "place"], negatives)
     asked_for = best.select("id", (F.col("rank") - 1).cast("long").alias("place"), F.col("found").alias("positive_id"), F.col("score").alias("positive_score"))
     return found.join(asked_for, ["id", "place"]).select(
         F.col("id").alias("anchor_id"), "positive_id", "rank", F.col("found").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -36,6 +36,17 @@ def test_hard_negatives_equal_a_plain_search(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain_negatives(rows, lambda i: i % 5 == 0)
 
 
+def test_hard_negatives_from_several_cells_of_few_rows(spark, monkeypatch):
+    from racemart.llm import negatives
+    for name, most in {"BLOCK_ROWS": 10, "PACK_ROWS": 5, "CELL_ROWS": 80, "CELL_ANCHORS": 20, "CELLS": 2, "BATCH": 3, "STEP": 5}.items():
+        monkeypatch.setattr(negatives, name, most)
+    random = np.random.default_rng(8)
+    rows = [(i, int(random.integers(3)), random.integers(-4, 9, 12).tolist(), "x") for i in range(200)]
+    rows += [(i, i % 3, [4] * 12, None) for i in range(200, 260)]  # equal scores in different cells
+    found = hard_negatives(vectors(spark, rows), F.col("vec_id") % 4 == 0)
+    assert sorted(map(tuple, found.collect())) == plain_negatives(rows, lambda i: i % 4 == 0)
+
+
 def test_hard_negatives_of_repeated_rows_and_an_empty_table(spark):
     rows = [(1, 0, [2, 1], "a"), (1, 0, [2, 1], "b"), (2, 0, [2, 2], "c"), (3, 1, [2, 0], "d"), (3, 1, [2, 0], "d")]
     assert [tuple(r) for r in hard_negatives(vectors(spark, rows), F.col("vec_id") == 1).collect()] == [(1, 2, 1, 3, 6, 4)]
