@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from racemart.functions.dates import iso_date, day_first_text, time_of_day
-from racemart.functions.durations import lenient_seconds, strict_seconds
+from racemart.functions.durations import lenient_seconds, strict_seconds, with_lenient_seconds
 from racemart.functions.rules import best_time, grid_band, keyword_classify, outcome_flags
 from racemart.functions.text import full_name, normalize_header, unicode_trim
 
@@ -14,6 +14,14 @@ def values(spark, rows, schema, expr):
     return [r[0] for r in spark.createDataFrame(rows, schema).select(expr.alias("v")).collect()]
 
 
+def test_seconds_of_a_column_split_each_text_once(spark):
+    texts = ["1:23.456", "23.5", "1:02:03.5", "1:", ":5", "", ":", "abc", " 1:15.623 ", "1:34,567", "NaN", "1:inf", "1e999", "5d", "0x1p3", None]
+    table = with_lenient_seconds(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "s")
+    assert table.columns == ["t", "s"]
+    assert table.where(~table["s"].eqNullSafe(lenient_seconds(F.col("t")))).count() == 0
+    assert table._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_duration_rules(spark):
     rows = [("1:23.456",), ("23.5",), ("1:02:03.5",), ("1:",), ("abc",), (" 1:15.623",), ("1:34,567",), (None,)]
     lenient = values(spark, rows, "t string", lenient_seconds(F.col("t")))
