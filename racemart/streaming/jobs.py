@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from racemart.operators.constraints import check_rows, loaded_rows, rejected_rows
-from racemart.plans.cleaning import clean_results, lap_time_rows, pit_stop_rows
+from racemart.plans.cleaning import clean_results, lap_time_cells, lap_time_seconds, pit_stop_rows
 from racemart.plans.warehouse import Warehouse, keyed, result_candidates
 from racemart.schemas import FACT_RACE_RESULTS
 from racemart.sources.raw import ORDINAL
@@ -33,12 +33,20 @@ def stream_clean_lap_times(
 ) -> StreamingQuery:
     """Clean arriving lap times and append every row not seen in this or an earlier batch.
 
-    ``dropDuplicates`` keeps the rows already written in the checkpointed state store, and
-    the file sink's commit log makes the append exactly-once across restarts.
+    The output itself tells which rows were seen, so they needn't fit in the executors' memory. A batch that is
+    repeated after a stop adds only what its first attempt had not written yet.
     """
-    rows = lap_time_rows(_source(spark, landing_dir, schema, max_files)).dropDuplicates()
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", output_dir).option("checkpointLocation", checkpoint_dir))
+    def append(batch: DataFrame, batch_id: int) -> None:
+        cells = lap_time_cells(batch)
+        columns = cells.columns
+        rows, earlier = cells.withColumn("_seen", F.lit(False)), _read_or_none(batch.sparkSession, output_dir)
+        if earlier is not None:
+            rows = rows.unionByName(earlier.select(*columns, F.lit(True).alias("_seen")))
+        new = rows.groupBy(*columns).agg(F.max("_seen").alias("_seen")).where(~F.col("_seen")).drop("_seen")
+        write_table(lap_time_seconds(new), output_dir, mode="append")
+
+    writer = (_source(spark, landing_dir, schema, max_files).writeStream.foreachBatch(append)
+              .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, once).start()
 
 
