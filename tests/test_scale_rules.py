@@ -6,6 +6,7 @@ from racemart.functions.durations import lenient_seconds, strict_seconds
 from racemart.functions.numbers import to_double, to_whole
 from racemart.operators.keys import with_dense_key
 from racemart.plans.reports import constructor_wins_by_decade
+from racemart.plans.warehouse import cleaned_tables
 from racemart.sources.sinks import read_csv, write_csv
 
 
@@ -35,3 +36,17 @@ def test_wins_by_decade_take_dotted_names_and_list_zeros(spark):
     rows = [(1985, "A.T.S.", True), (1985, "A.T.S.", True), (1991, "Blue", True), (1992, "Blue", False), (1993, None, True)]
     found = constructor_wins_by_decade(spark.createDataFrame(rows, "year int, constructor_name string, is_winner boolean")).collect()
     assert {tuple(row) for row in found} == {(1980, "A.T.S.", 2), (1980, "Blue", 0), (1990, "A.T.S.", 0), (1990, "Blue", 1)}
+
+
+def test_whole_numbers_beyond_every_integer_are_null(spark):
+    rows = spark.createDataFrame([("NaN",), ("Infinity",), ("-Infinity",), ("1e300",), ("2.5",), ("7.0",)], "t string")
+    assert [row[0] for row in rows.select(to_whole(F.col("t"))).collect()] == [None] * 5 + [7]
+
+
+def test_lap_times_of_several_files_are_cleaned_without_a_join(spark, tmp_path):
+    laps = [(1, 1, lap, 1, "1:30.5", 90500) for lap in range(1, 9)]  # invented
+    schema = "raceId bigint, driverId bigint, lap bigint, position bigint, time string, milliseconds bigint"
+    spark.createDataFrame(laps, schema).repartition(2).write.parquet(str(tmp_path / "lap_times.parquet"))
+    cleaned = cleaned_tables(spark, str(tmp_path), names=["lap_times"])["lap_times"]
+    assert cleaned.count() == 8
+    assert "Join" not in cleaned._jdf.queryExecution().toString()
