@@ -1,19 +1,18 @@
 """Licence notices in whole texts, found by an exact set-similarity join with notice templates.
 
-Every text is read once: it leaves its word count, the places of fixed phrases and, per block of text, the
-set of template words in it. Only these small sets are joined, equal ones once. Their words are ordered by how many blocks hold
-them, rarest first. A block can hold enough of a template only if it has one of the template's first few words
-(prefix filter), has enough template words at all (length filter) and still can reach the threshold from where
-the two orders meet (positional filter). Only such pairs are compared in full.
+Only DataFrame expressions run. Every text is read once: it leaves its word count, the places of fixed phrases
+and, per block of text, the set of template words in it. Only these small sets are joined, equal ones once. Their
+words are ordered by how many blocks hold them, rarest first. A block can hold enough of a template only if it has
+one of the template's first few words (prefix filter), has enough template words at all (length filter) and still can reach the threshold
+from where the two orders meet (positional filter). Only such pairs are compared in full.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from racemart.sources.saved import saved
@@ -38,34 +37,31 @@ TEMPLATES = (
 #: Blocks start at every STEP-th word and hold twice as many, so a notice of up to STEP words is whole in one.
 STEP = 16
 
-#: Lower-cases A to Z and turns all that is not part of a word into spaces. UTF-8 bytes beyond ASCII belong to words.
-FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+#: ASCII characters that are not part of a word. All beyond ASCII is.
+BREAKS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 
 
-def _reader(vocabulary: frozenset[str], phrases: dict[str, str], fewest: int) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame]]:
-    """Reads texts, given as UTF-8: words, phrase places, and the distinct sets of at least ``fewest`` template words in a block."""
-    known = {word.encode(): word for word in vocabulary}
-    wanted = [(phrase.encode().split(), b" " + b" ".join(phrase.encode().split()) + b" ", label) for phrase, label in phrases.items()]
+def folded_words(text: Column) -> Column:
+    """The words of a text in order, with A to Z in lower case; a null text has none."""
+    folded = F.translate(F.coalesce(text, F.lit("")), BREAKS + ascii_uppercase, " " * len(BREAKS) + ascii_lowercase)
+    return F.array_remove(F.split(folded, " "), "")
 
-    def read(text: bytes | None) -> tuple[int, list[dict], list[str]]:
-        words = (text or b"").translate(FOLD).split()
-        joined = b" " + b" ".join(words) + b" "
-        places = []
-        for parts, whole, label in wanted:
-            if whole in joined:
-                places += [{"start": at, "label": label} for at, word in enumerate(words) if word == parts[0] and words[at : at + len(parts)] == parts]
-        spans: dict[int, set[str]] = {}
-        for at, word in enumerate(words):
-            if word in known:
-                spans.setdefault(at // STEP, set()).add(known[word])
-        blocks = {frozenset(spans.get(at, ())) | spans.get(at + 1, set()) for span in spans for at in (span - 1, span) if at >= 0}
-        return len(words), places, [" ".join(sorted(block)) for block in blocks if len(block) >= fewest]
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([read(text) for text in texts], columns=["n_words", "places", "blocks"])
+def phrase_places(words: Column, phrase: str, label: str) -> Column:
+    """Each start of the phrase's words, counted from 0, with the label."""
+    parts = phrase.split()
+    firsts = F.filter(F.transform(words, lambda word, at: F.when(word == parts[0], at)), lambda at: at.isNotNull())
+    whole = F.filter(firsts, lambda at: F.slice(words, at + 1, len(parts)) == F.array(*map(F.lit, parts)))
+    found = F.transform(whole, lambda at: F.struct(at.cast("long").alias("start"), F.lit(label).alias("label")))
+    return F.when(F.array_contains(words, parts[0]), found).otherwise(F.array().cast("array<struct<start:bigint,label:string>>"))
 
-    return run
+
+def word_sets(words: Column, vocabulary: list[str], fewest: int) -> Column:
+    """The distinct sets of at least ``fewest`` words of the vocabulary in a block, each joined by spaces."""
+    known = F.array(*map(F.lit, vocabulary)).cast("array<string>")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STEP))
+    sets = F.filter(F.transform(starts, lambda at: F.array_intersect(known, F.slice(words, at, 2 * STEP))), lambda held: F.size(held) >= fewest)
+    return F.array_distinct(F.transform(sets, lambda held: F.array_join(held, " ")))
 
 
 def scan_licenses(
@@ -88,11 +84,12 @@ def scan_licenses(
     vocabulary = sorted({word for _, text in templates for word in text.split()})
     enough = lambda words: math.ceil(threshold * len(words) - 1e-9)
     fewest = min((enough(set(text.split())) for _, text in templates), default=1)
-    read = F.pandas_udf(
-        _reader(frozenset(vocabulary), phrases, fewest), "n_words long, places array<struct<start:bigint,label:string>>, blocks array<string>")
-    # Marked as varying, so that Spark keeps it in one projection and calls it once per text.
-    scanned = docs.select(F.col(id_col).alias("id"), read.asNondeterministic()(F.col(text_col).cast("binary")).alias("found"))
-    texts = saved(scanned.select("id", "found.*"))
+    words = F.col("words")
+    nowhere = F.array().cast("array<struct<start:bigint,label:string>>")
+    texts = saved(docs.select(F.col(id_col).alias("id"), folded_words(F.col(text_col)).alias("words")).select(
+        "id", F.size(words).cast("long").alias("n_words"),
+        F.concat(nowhere, *[phrase_places(words, phrase, label) for phrase, label in phrases.items()]).alias("places"),
+        word_sets(words, vocabulary, fewest).alias("blocks")))
     blocks = texts.select("id", F.explode("blocks").alias("words"))
     sets = saved(blocks.groupBy("words").count().select(F.split("words", " ").alias("block"), "words", "count"))
     seen = sets.select(F.explode("block").alias("word"), "count").groupBy("word").agg(F.sum("count").alias("count"))
@@ -103,13 +100,13 @@ def scan_licenses(
     for label, text in templates:
         own = sorted(set(text.split()), key=order.index)
         needed = enough(own)
-        index += [(word, at, label, own, needed) for at, word in enumerate(own[: len(own) - needed + 1])]
+        index += [F.struct(*map(F.lit, (word, at, label, own, needed))) for at, word in enumerate(own[: len(own) - needed + 1])]
     # Intersecting from the ordered list leaves a block's words rarest first.
     ordered = F.array(*[F.lit(word) for word in order]).cast("array<string>")
     held = sets.select("words", F.array_intersect(ordered, "block").alias("block")).select(
         "words", "block", F.posexplode("block").alias("place", "word"))
-    prefixes = docs.sparkSession.createDataFrame(
-        index, "word string, at int, label string, template array<string>, needed int")
+    prefixes = docs.sparkSession.range(1).select(F.inline(F.array(*index).cast(
+        "array<struct<word:string,at:int,label:string,template:array<string>,needed:int>>")))
     left = F.least(F.size("template") - F.col("at"), F.size("block") - F.col("place"))
     shared = F.size(F.array_intersect("block", "template"))
     similar = (

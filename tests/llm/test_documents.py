@@ -63,6 +63,15 @@ def test_licence_scan_reads_each_text_once(spark):
     assert reads.value == 20
 
 
+def test_licence_scan_needs_no_python_on_executors(spark, monkeypatch):
+    texts = spark.range(1, 3).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 1, "x\tAll RIGHTS reserved; all rights reserved").otherwise(
+        "wor\u212a released under the MIT license" + " x" * 40).alias("text"))
+    monkeypatch.setattr(spark.sparkContext, "pythonExec", "/no/python/here")
+    found = {row["doc_id"]: row for row in scan_licenses(texts).collect()}
+    assert [place["start"] for place in found[1]["places"]] == [1, 4]
+    assert (found[1]["n_words"], found[2]["n_words"], found[2]["labels"]) == (7, 46, ["mit"])
+
+
 def test_components_are_those_of_a_plain_search(spark):
     random = np.random.default_rng(3)
     links = [tuple(map(int, pair)) for pair in random.integers(0, 120, (90, 2))] + [(i, i + 1) for i in range(200, 230)]
