@@ -46,8 +46,10 @@ def _prior_rates(e: DataFrame, who: str, prefix: str) -> DataFrame:
 def features(entries: DataFrame) -> DataFrame:
     """Pre-race features of every entry."""
     e = labelled(entries)
+    # A race has one year. Naming it here lets a later choice of years drop the other entries before they are shuffled.
+    race = Window.partitionBy("race_key", "year")
     grid = F.col("grid_position").cast("double")
-    best = F.min(F.when(F.col("best_quali_time_s") < 9999, F.col("best_quali_time_s"))).over(Window.partitionBy("race_key"))
+    best = F.min(F.when(F.col("best_quali_time_s") < 9999, F.col("best_quali_time_s"))).over(race)
     gap = F.when(F.col("best_quali_time_s") < 9999, F.col("best_quali_time_s") - best)
     out = e.withColumns({
         "grid_slot": F.when(grid > 0, grid).otherwise(F.lit(BACK_OF_GRID)),
@@ -62,7 +64,8 @@ def features(entries: DataFrame) -> DataFrame:
 
 
 def fit_podium_model(entries: DataFrame, last_train_year: int = 2021, model_path: str | None = None) -> PipelineModel:
-    train = features(entries).where(F.col("year") <= last_train_year)
+    # Fitting would carry every column through the shuffles.
+    train = features(entries).where(F.col("year") <= last_train_year).select(*FEATURES, "label")
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
