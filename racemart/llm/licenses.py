@@ -3,8 +3,8 @@
 Only DataFrame expressions run. Every text is read once: it leaves its word count, the places of fixed phrases
 and, per block of text, the set of template words in it. Only these small sets are joined, equal ones once. Their
 words are ordered by how many blocks hold them, rarest first. A block can hold enough of a template only if it has
-one of the template's first few words (prefix filter), has enough template words at all (length filter) and still can reach the threshold
-from where the two orders meet (positional filter). Only such pairs are compared in full.
+one of the template's first few words (prefix filter), has enough template words at all (length filter) and still
+can reach the threshold from where the two orders meet (positional filter). Only such pairs are compared in full.
 """
 
 from __future__ import annotations
