@@ -50,3 +50,9 @@ def test_lap_times_of_several_files_are_cleaned_without_a_join(spark, tmp_path):
     cleaned = cleaned_tables(spark, str(tmp_path), names=["lap_times"])["lap_times"]
     assert cleaned.count() == 8
     assert "Join" not in cleaned._jdf.queryExecution().toString()
+
+
+def test_unusual_durations_are_read_beside_usual_ones(spark):
+    rows = spark.createDataFrame([("1:23.456",), ("23.5",), (" 1 : 2 ",), ("1:02:03.5",), ("1:",), ("1:34,567",), ("1:1e3",), (None,)], "t string")
+    found = [tuple(row) for row in rows.select(lenient_seconds(F.col("t")), strict_seconds(F.col("t"))).collect()]
+    assert found == [(83.456, 83.456), (23.5, 23.5), (62.0, 62.0), (1.0, None), (None, None), (None, None), (1060.0, 1060.0), (None, None)]
