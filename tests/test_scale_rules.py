@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from racemart.functions.durations import lenient_seconds, strict_seconds
 from racemart.functions.numbers import to_double, to_whole
 from racemart.operators.keys import with_dense_key
+from racemart.plans.cleaning import clean_lap_times
+from racemart.plans.pace import race_trace
 from racemart.plans.reports import constructor_wins_by_decade
 from racemart.plans.warehouse import cleaned_tables
 from racemart.sources.sinks import read_csv, write_csv
@@ -56,3 +58,9 @@ def test_unusual_durations_are_read_beside_usual_ones(spark):
     rows = spark.createDataFrame([("1:23.456",), ("23.5",), (" 1 : 2 ",), ("1:02:03.5",), ("1:",), ("1:34,567",), ("1:1e3",), (None,)], "t string")
     found = [tuple(row) for row in rows.select(lenient_seconds(F.col("t")), strict_seconds(F.col("t"))).collect()]
     assert found == [(83.456, 83.456), (23.5, 23.5), (62.0, 62.0), (1.0, None), (None, None), (None, None), (1060.0, 1060.0), (None, None)]
+
+
+def test_a_race_trace_shuffles_the_laps_once_by_entry_and_once_by_lap(spark):
+    laps = spark.range(80).selectExpr("id % 2 AS raceId", "id % 4 AS driverId", "id AS lap", "1L AS position", "'1:30.5' AS time", "90500L AS milliseconds")  # invented
+    plan = race_trace(clean_lap_times(laps))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
