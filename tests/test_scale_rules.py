@@ -8,7 +8,7 @@ from racemart.operators.keys import with_dense_key
 from racemart.plans.cleaning import clean_lap_times
 from racemart.plans.pace import race_trace
 from racemart.plans.reports import constructor_wins_by_decade
-from racemart.plans.warehouse import cleaned_tables
+from racemart.plans.warehouse import cleaned_tables, write_clean_outputs
 from racemart.sources.sinks import read_csv, write_csv
 
 
@@ -64,3 +64,10 @@ def test_a_race_trace_shuffles_the_laps_once_by_entry_and_once_by_lap(spark):
     laps = spark.range(80).selectExpr("id % 2 AS raceId", "id % 4 AS driverId", "id AS lap", "1L AS position", "'1:30.5' AS time", "90500L AS milliseconds")  # invented
     plan = race_trace(clean_lap_times(laps))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_cleaned_tables_are_saved_compressed_and_read_back(spark, tmp_path):
+    rows = [(" a ", 'say "x"'), ("two\nlines", "a,b")]
+    path = write_clean_outputs({"notes": spark.createDataFrame(rows, "a string, b string")}, str(tmp_path))["notes"]
+    assert sorted(map(tuple, read_csv(spark, path).collect())) == sorted(rows)
+    assert {file.suffix for file in (tmp_path / "notes_clean").glob("part-*")} == {".gz"}
