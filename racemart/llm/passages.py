@@ -181,9 +181,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     places = distinct.join(crowded, "phrase", "left_anti").repartition("phrase").sortWithinPartitions("phrase", "first").mapInPandas(
         _located, "phrase long, key long, low int, high int").union(_located_singly(distinct.join(crowded, "phrase")))
     whole = distinct.select("phrase", "key", F.col("first").alias("owner"))
-    placed = around.drop("words").join(places, ["phrase", "key"]).select("digest", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
-    length = F.size(F.split("words", " "))
-    later = around.join(whole, ["phrase", "key"]).where("first > owner").select("digest", F.col("start"), F.col("start") + length)
+    # Words are counted before the joins, which then shuffle no text.
+    spots = around.withColumn("length", F.size(F.split("words", " "))).drop("words")
+    placed = spots.join(places, ["phrase", "key"]).select("digest", F.col("start") + F.col("low"), F.col("start") + F.col("high"))
+    later = spots.join(whole, ["phrase", "key"]).where("first > owner").select("digest", "start", F.col("start") + F.col("length"))
 
     gone = placed.union(later).toDF("digest", "low", "high").groupBy("digest").agg(F.collect_list(F.struct("low", "high")).alias("gone"))
 

@@ -249,3 +249,13 @@ def test_different_texts_with_one_id_all_stay(spark):
     rows = [(7, texts[0], "a"), (7, texts[1], "b"), (8, texts[0], "c"), (9, texts[2], "d"), (9, texts[2], "d"), (None, texts[2], "e"), (None, texts[3], "f")]
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, row string")).collect()
     assert sorted(r["row"] for r in kept) == ["a", "b", "d", "f"]
+
+
+def test_texts_around_shared_phrases_are_measured_before_they_are_joined(spark):
+    texts = [(1, prose(1, 80)), (2, prose(1, 80)), (3, prose(2, 80))]
+    plan = remove_repeated_passages(table(spark, [(i, " ".join(words)) for i, words in texts]))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    measured = [at for at, line in enumerate(plan) if "size(split(words" in line]
+    assert measured
+    for at in measured:
+        below = next(i for i in range(at, len(plan)) if "LogicalRDD" in plan[i])
+        assert not any("Join" in line for line in plan[at:below])
